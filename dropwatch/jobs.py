@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, timeseries
+from dropwatch.operators import calendar, entities, event_windows, patches, timeseries
 from dropwatch.plans import finance
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
-from dropwatch.sources import prices
+from dropwatch.sources import patch_exports, patch_pages, prices
 from dropwatch.sources.tables import Tables
 
 
@@ -69,3 +69,83 @@ def forward_drop_label(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = align_to_calendar(spark, data_dir)
     nxt, label = timeseries.forward_drop_label(F.col("close"))
     return cal.select("company", "date", "close", nxt.alias("min_next_3"), label.alias("label"))
+
+
+# ---------------------------------------------------------------- entities
+
+def parse_launch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's typed launch date read as a calendar date, null when unreadable."""
+    return entities.parse_launch_dates(Tables(spark, data_dir).publishers)
+
+
+def entity_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company and brand keys without spaces."""
+    return entities.entity_slug(Tables(spark, data_dir).publishers)
+
+
+# ---------------------------------------------------------------- patches
+
+def extract_patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the builds table of every landed patch-history page."""
+    return patch_pages.extract_patch_rows(Tables(spark, data_dir).patch_pages)
+
+
+def extract_page_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game name and file-safe slug of every patch-history page."""
+    return patch_pages.extract_page_title(Tables(spark, data_dir).patch_pages)
+
+
+def latest_patch_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently fetched patch-history page per company."""
+    return patch_pages.latest_patch_page(Tables(spark, data_dir).patch_pages)
+
+
+def scan_patch_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch rows of the uploaded CSV exports."""
+    return patch_exports.scan_patch_exports(Tables(spark, data_dir).patch_exports)
+
+
+def ingest_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One parsed patch per company and build, merged from pages and exports."""
+    t = Tables(spark, data_dir)
+    return patches.ingest_patches(patch_pages.extract_patch_rows(t.patch_pages),
+                                  patch_exports.scan_patch_exports(t.patch_exports))
+
+
+def is_hotfix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotfix flag of every merged patch."""
+    return ingest_patches(spark, data_dir).select("company", "build_id", "patch_title", "is_hotfix")
+
+
+def patch_local_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local calendar date of every timed patch in its company's zone."""
+    return patches.patch_local_date(ingest_patches(spark, data_dir), Tables(spark, data_dir).publishers)
+
+
+def daily_hotfix_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotfixes and builds per company and unconverted patch date."""
+    return patches.daily_hotfix_count(ingest_patches(spark, data_dir))
+
+
+def monthly_hotfix_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds, hotfixes and hotfix share per company and month."""
+    return patches.monthly_hotfix_activity(ingest_patches(spark, data_dir))
+
+
+# ---------------------------------------------------------------- review windows
+
+def launch_window(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Launch day to +3 per company, from as_of - 30 on."""
+    launch = entities.parse_launch_dates(Tables(spark, data_dir).publishers)
+    return event_windows.launch_window(launch, as_of)
+
+
+def patch_window(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Local patch day -3 to +3 per company, from as_of - 30 on."""
+    return event_windows.patch_window(patch_local_date(spark, data_dir), as_of)
+
+
+def target_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Dates on which reviews are counted: the union of launch and patch windows."""
+    return event_windows.target_dates(launch_window(spark, data_dir, as_of),
+                                      patch_window(spark, data_dir, as_of))
