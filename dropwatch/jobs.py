@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, entities, event_windows, patches, timeseries
+from dropwatch.operators import calendar, entities, event_windows, patches, reviews, timeseries
 from dropwatch.plans import finance
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
-from dropwatch.sources import patch_exports, patch_pages, prices
+from dropwatch.sources import patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
 
 
@@ -149,3 +149,89 @@ def target_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     """Dates on which reviews are counted: the union of launch and patch windows."""
     return event_windows.target_dates(launch_window(spark, data_dir, as_of),
                                       patch_window(spark, data_dir, as_of))
+
+
+# ---------------------------------------------------------------- reviews
+
+def flatten_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review occurrence of every good page, repeats kept."""
+    return review_pages.flatten_review_pages(Tables(spark, data_dir).review_pages)
+
+
+def qualifying_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences from English or Korean feeds with at least an hour played."""
+    return reviews.qualifying_reviews(flatten_review_pages(spark, data_dir))
+
+
+def review_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local creation date of every distinct review in its company's zone."""
+    return reviews.review_local_dates(flatten_review_pages(spark, data_dir), Tables(spark, data_dir).publishers)
+
+
+def daily_review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-history vote counts and ratios per company and local day."""
+    return reviews.daily_review_votes(qualifying_reviews(spark, data_dir), Tables(spark, data_dir).publishers)
+
+
+def reviews_in_event_windows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Qualifying occurrences on target dates up to as_of."""
+    return reviews.reviews_in_event_windows(qualifying_reviews(spark, data_dir), Tables(spark, data_dir).publishers,
+                                            target_dates(spark, data_dir, as_of), as_of)
+
+
+def review_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The sentiment table of the run at as_of: daily votes on launch and patch window dates."""
+    return reviews.review_sentiment(daily_review_votes(spark, data_dir), target_dates(spark, data_dir, as_of), as_of)
+
+
+def launch_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes in each game's launch window."""
+    launch = entities.parse_launch_dates(Tables(spark, data_dir).publishers)
+    return reviews.launch_sentiment_summary(daily_review_votes(spark, data_dir), launch)
+
+
+def patch_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in negativity around every hotfix's local day."""
+    merged = ingest_patches(spark, data_dir)
+    local = patches.patch_local_date(merged, Tables(spark, data_dir).publishers)
+    hotfixes = local.join(merged.where(F.col("is_hotfix") == 1).select("company", "build_id"),
+                          ["company", "build_id"], "left_semi")
+    return reviews.patch_sentiment_shift(daily_review_votes(spark, data_dir), hotfixes)
+
+
+def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct review of the good pages, from its latest fetch."""
+    t = Tables(spark, data_dir)
+    return reviews.ingest_reviews(t.review_pages, t.publishers)
+
+
+def review_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and feed: pages, failures, retries and whether the crawl finished."""
+    t = Tables(spark, data_dir)
+    return reviews.review_feed_audit(t.review_pages, flatten_review_pages(spark, data_dir))
+
+
+def duplicate_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated reviews and retried pages per company."""
+    t = Tables(spark, data_dir)
+    return reviews.duplicate_review_audit(t.review_pages, flatten_review_pages(spark, data_dir))
+
+
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct review authors per company."""
+    return reviews.approx_distinct_reviewers(ingest_reviews(spark, data_dir))
+
+
+def playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile playtime at review per company."""
+    return reviews.playtime_quantiles(ingest_reviews(spark, data_dir))
+
+
+def validate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with unusable entity data or missing sources, one reason per row."""
+    t = Tables(spark, data_dir)
+    tickers = t.price_bars.select("ticker").distinct()
+    parsed = review_pages.parse_pages(t.review_pages)
+    reviewed = parsed.where(F.col("good") & (F.size("reviews") > 0)).select("company").distinct()
+    interest = t.interest_responses.select("company").distinct()
+    return entities.validate_entities(t.publishers, tickers, reviewed, interest)
