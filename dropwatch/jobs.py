@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, entities, event_windows, patches, reviews, timeseries
+from dropwatch.operators import calendar, entities, event_windows, patches, reviews, timeseries, trends
 from dropwatch.plans import finance
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
-from dropwatch.sources import patch_exports, patch_pages, prices, review_pages
+from dropwatch.sources import interest, patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
 
 
@@ -235,3 +235,52 @@ def validate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed = parsed.where(F.col("good") & (F.size("reviews") > 0)).select("company").distinct()
     interest = t.interest_responses.select("company").distinct()
     return entities.validate_entities(t.publishers, tickers, reviewed, interest)
+
+
+# ---------------------------------------------------------------- search interest
+
+def unpivot_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per interest response row and keyword."""
+    return interest.unpivot_interest(Tables(spark, data_dir).interest_responses)
+
+
+def classify_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term, language, category and concept of every distinct raw keyword."""
+    return trends.classify_keywords(unpivot_interest(spark, data_dir), Tables(spark, data_dir).keyword_terms)
+
+
+def ingest_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest classified value per company, geo, keyword and day."""
+    return trends.ingest_interest(unpivot_interest(spark, data_dir), Tables(spark, data_dir).keyword_terms)
+
+
+def expand_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight keywords each company requests."""
+    return trends.expand_keywords(Tables(spark, data_dir).publishers)
+
+
+def complete_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed day times every requested keyword, gaps as 0."""
+    grid = trends.complete_keywords(ingest_interest(spark, data_dir), expand_keywords(spark, data_dir))
+    return grid.select("company", "date", "raw_keyword", "geo", "value")
+
+
+def trend_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The trend table of the run at as_of."""
+    t = Tables(spark, data_dir)
+    return trends.trend_summary(ingest_interest(spark, data_dir), t.publishers, t.keyword_terms, as_of)
+
+
+def daily_peak_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak negative search interest per company and day."""
+    return trends.daily_peak_interest(ingest_interest(spark, data_dir))
+
+
+def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of review negativity and negative search interest per company."""
+    return trends.signal_correlation(daily_review_votes(spark, data_dir), daily_peak_interest(spark, data_dir))
+
+
+def interest_rescaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping requests stitched into one comparable series per company, geo and keyword."""
+    return trends.interest_rescaled_series(unpivot_interest(spark, data_dir), Tables(spark, data_dir).keyword_terms)
