@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, entities, event_windows, patches, reviews, timeseries, trends
-from dropwatch.plans import finance
+from dropwatch.operators import calendar, crisis, entities, event_windows, patches, reviews, timeseries, trends
+from dropwatch.plans import backfill, finance, master
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
 from dropwatch.sources import interest, patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
@@ -284,3 +284,110 @@ def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_rescaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping requests stitched into one comparable series per company, geo and keyword."""
     return trends.interest_rescaled_series(unpivot_interest(spark, data_dir), Tables(spark, data_dir).keyword_terms)
+
+
+# ---------------------------------------------------------------- master table
+
+def crisis_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crisis-index basis fitted on the observation history (one row)."""
+    return crisis.crisis_index_fit(Tables(spark, data_dir).crisis_history)
+
+
+def _basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crisis.fit_crisis_basis(Tables(spark, data_dir).crisis_history)
+
+
+def fill_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-history weekday negativity and search interest, filled forward, backward, then 0."""
+    rows = align_to_calendar(spark, data_dir).select("company", "date")
+    merged = master.merge_on_spine(rows, {
+        "negative_ratio": daily_review_votes(spark, data_dir).select(
+            "company", "date", (F.col("negative_ratio") * 100).alias("value")),
+        "trend_value": daily_peak_interest(spark, data_dir).select(
+            "company", "date", F.col("trend_value").cast("double").alias("value"))})
+    w = timeseries.series_window()
+    return merged.select("company", "date",
+                         timeseries.fill_both_ways(F.col("negative_ratio"), w).alias("negative_ratio"),
+                         timeseries.fill_both_ways(F.col("trend_value"), w).alias("trend_value"))
+
+
+def crisis_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and scaled crisis index of every full-history weekday."""
+    return crisis.apply_crisis_index(fill_both_ways(spark, data_dir), _basis(spark, data_dir)).select(
+        "company", "date", "crisis_index", "crisis_index_scaled")
+
+
+def rejected_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies left out of the master table: bad app id or market cap."""
+    t = Tables(spark, data_dir)
+    empty = t.publishers.select("company").limit(0)
+    checks = entities.validate_entities(t.publishers, t.price_bars.select("ticker").limit(0),
+                                        empty, empty)
+    return checks.where(F.col("reason").isin("bad_app_id", "bad_market_cap")).select("company").distinct()
+
+
+def master_dataset(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The master table of the run at as_of."""
+    t = Tables(spark, data_dir)
+    signals = master.run_signals(review_sentiment(spark, data_dir, as_of), trend_summary(spark, data_dir, as_of),
+                                 daily_hotfix_count(spark, data_dir))
+    return master.master_dataset(finance_features(spark, data_dir, as_of), signals, _basis(spark, data_dir),
+                                 t.publishers, rejected_companies(spark, data_dir))
+
+
+def latest_row(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each company's most recent master row at as_of."""
+    return master.latest_row(master_dataset(spark, data_dir, as_of)).select(
+        "company", "date", "close", "daily_return", "negative_ratio", "trend_value", "hotfix_count",
+        "crisis_index_scaled")
+
+
+def override_hotfix_count(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest rows with the analyst's hotfix count for the previous day, when valid."""
+    return master.override_hotfix_count(latest_row(spark, data_dir, as_of), Tables(spark, data_dir).hotfix_overrides)
+
+
+def crisis_leaderboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ten companies with the highest scaled crisis index on their latest row."""
+    return master.crisis_leaderboard(latest_row(spark, data_dir, as_of))
+
+
+def derived_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The seven model features of every master row."""
+    return master.derived_features(master_dataset(spark, data_dir, as_of)).select(
+        "company", "date", *master.FEATURE_COLUMNS)
+
+
+def ewma_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Span-5 moving average of return and span-3 of negativity per company."""
+    return derived_features(spark, data_dir, as_of).select("company", "date", "ema_5_return", "ema_3_neg")
+
+
+def safe_pct_change(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Day-over-day fractional change of negativity, 0 where undefined."""
+    rows = master_dataset(spark, data_dir, as_of)
+    return rows.select("company", "date", "negative_ratio",
+                       timeseries.safe_pct_change(F.col("negative_ratio")).alias("neg_ratio_pct_chg"))
+
+
+def window_review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily votes on any launch or patch window date of the company, with no lower bound."""
+    launch = event_windows.launch_window(entities.parse_launch_dates(Tables(spark, data_dir).publishers), None)
+    patch = event_windows.patch_window(patch_local_date(spark, data_dir), None)
+    targets = event_windows.target_dates(launch, patch)
+    return daily_review_votes(spark, data_dir).join(targets.select("company", "date"), ["company", "date"],
+                                                    "left_semi")
+
+
+def feature_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-history weekday features and drop labels for every company with bars."""
+    t = Tables(spark, data_dir)
+    return backfill.feature_history_backfill(
+        ingest_price_bars(spark, data_dir), window_review_votes(spark, data_dir), daily_peak_interest(spark, data_dir),
+        daily_hotfix_count(spark, data_dir), _basis(spark, data_dir), t.publishers)
+
+
+def patch_return_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative three-weekday share-price reaction to every dated patch."""
+    from dropwatch.operators.events import patch_return_event_study as study
+    return study(ingest_patches(spark, data_dir), align_to_calendar(spark, data_dir))
