@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from dropwatch.functions.dates import as_date
 from dropwatch.operators import calendar, crisis, entities, event_windows, patches, reviews, timeseries, trends
 from dropwatch.plans import backfill, finance, master
+from dropwatch.model import bundle as model_bundle_io
+from dropwatch.model import holdout, metrics, scoring, stacking, training
+from dropwatch.session import state_root
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
 from dropwatch.sources import interest, patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
@@ -391,3 +394,109 @@ def patch_return_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative three-weekday share-price reaction to every dated patch."""
     from dropwatch.operators.events import patch_return_event_study as study
     return study(ingest_patches(spark, data_dir), align_to_calendar(spark, data_dir))
+
+
+# ---------------------------------------------------------------- model
+
+def entity_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with bars assigned to four training folds or the test set by MD5 of the name."""
+    return holdout.entity_holdout(ingest_price_bars(spark, data_dir).select("company"))
+
+
+def _labelled_history(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
+    hist = feature_history_backfill(spark, data_dir).where(F.col("label").isNotNull())
+    roles = entity_holdout(spark, data_dir).where(F.col("role") == role).select("company")
+    return hist.join(roles, "company", "left_semi")
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class weights over the labelled history of training companies."""
+    return holdout.class_balance(_labelled_history(spark, data_dir, "train"))
+
+
+def _stand_in(rows: DataFrame) -> DataFrame:
+    return rows.select("label", metrics.stand_in_score(F.col("crisis_index_scaled")).alias("score"))
+
+
+def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F0.7-optimal cut-off over training companies, scored by the clipped scaled crisis index."""
+    return metrics.tune_threshold(_stand_in(_labelled_history(spark, data_dir, "train")))
+
+
+def evaluate_model(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """Precision, recall and PR-AUC on test companies for the stand-in score."""
+    thr = (tune_threshold(spark, data_dir).select("threshold") if threshold is None
+           else spark.range(1).select(F.lit(float(threshold)).alias("threshold")))
+    return metrics.evaluate(_stand_in(_labelled_history(spark, data_dir, "test")), thr)
+
+
+def risk_verdict(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, threshold: float = 0.5) -> DataFrame:
+    """Verdict per company from the clipped scaled crisis index of its latest row."""
+    latest = latest_row(spark, data_dir, as_of)
+    p = metrics.stand_in_score(F.col("crisis_index_scaled"))
+    return latest.select("company", "date", p.alias("drop_probability"),
+                         scoring.verdict(p, F.lit(float(threshold))).alias("verdict"))
+
+
+def risk_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report rows for a stand-in bundle (threshold 0.5, only precision 0.6 stored)."""
+    scored = risk_verdict(spark, data_dir, as_of, 0.5).select("company", "date", "drop_probability")
+    meta = spark.createDataFrame([(0.5, {"precision": 0.6})], "threshold double, metrics map<string,double>")
+    return scoring.report(scored, meta)
+
+
+def default_bundle_dir(spark: SparkSession, data_dir: str) -> str:
+    """The model store for a data folder: a fixed folder under the shared state root."""
+    import hashlib
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{state_root(spark)}/risk-model-{key}"
+
+
+def train_risk_model(spark: SparkSession, data_dir: str, bundle_dir: str | None = None,
+                     params: stacking.StackParams | None = None) -> DataFrame:
+    """Train the stacked drop model on the feature history and save its bundle."""
+    bundle_dir = bundle_dir or default_bundle_dir(spark, data_dir)
+    return training.train_risk_model(
+        spark, feature_history_backfill(spark, data_dir), entity_holdout(spark, data_dir),
+        _basis(spark, data_dir), bundle_dir, params=params)
+
+
+def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
+    """The default bundle of a data folder, trained first when the store is empty."""
+    path = default_bundle_dir(spark, data_dir)
+    if not model_bundle_io.bundle_exists(spark, path):
+        train_risk_model(spark, data_dir, path)
+    return path
+
+
+def fit_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold base and meta scores of the training rows behind the stacked model."""
+    return model_bundle_io.load_bundle(spark, ensure_bundle(spark, data_dir)).oof
+
+
+def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the saved bundle back and list what it holds: features, threshold, metrics, stages."""
+    b = model_bundle_io.load_bundle(spark, ensure_bundle(spark, data_dir))
+    stages = [type(s).__name__ for s in b.stack.stages]
+    return b.meta.select(F.lit(b.path).alias("path"), "features", "threshold", "metrics", "n_train", "n_test",
+                         F.array(*[F.lit(s) for s in stages]).alias("stages"))
+
+
+def predict_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, bundle_dir: str | None = None) -> DataFrame:
+    """Score each company's latest row with the bundle and report probability, verdict and metrics.
+
+    With an explicit ``bundle_dir`` a missing bundle is an error; without one the data
+    folder's default store is used, trained on first use.
+    """
+    path = bundle_dir if bundle_dir is not None else ensure_bundle(spark, data_dir)
+    bundle = model_bundle_io.load_bundle(spark, path)
+    t = Tables(spark, data_dir)
+    rows = master.derived_features(master.master_dataset(
+        finance_features(spark, data_dir, as_of),
+        master.run_signals(review_sentiment(spark, data_dir, as_of), trend_summary(spark, data_dir, as_of),
+                           daily_hotfix_count(spark, data_dir)),
+        bundle.basis, t.publishers, rejected_companies(spark, data_dir)))
+    latest = master.latest_row(rows)
+    overridden = master.override_hotfix_count(latest, t.hotfix_overrides).select("company", "hotfix_count")
+    latest = latest.drop("hotfix_count").join(overridden, "company")
+    return scoring.predict(latest, bundle)
