@@ -500,3 +500,24 @@ def predict_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, bundle
     overridden = master.override_hotfix_count(latest, t.hotfix_overrides).select("company", "hotfix_count")
     latest = latest.drop("hotfix_count").join(overridden, "company")
     return scoring.predict(latest, bundle)
+
+
+# ---------------------------------------------------------------- runs with side effects
+
+def daily_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                      bundle_dir: str | None = None) -> DataFrame:
+    """Run every stage for as_of, writing each stage's table; resumes when ``out_dir`` holds an earlier run.
+
+    Without ``out_dir`` a fresh folder under the shared state root is used.
+    """
+    from dropwatch.plans.refresh import daily_refresh_run as run
+    from dropwatch.session import new_state_dir
+    return run(spark, data_dir, out_dir or new_state_dir(spark, "refresh"), as_of, bundle_dir)
+
+
+def upsert_master_table(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                        year: int = 2025) -> DataFrame:
+    """The persistent master table after merging the month-end runs of ``year``."""
+    from dropwatch.plans.history import month_ends, upsert_master_table as run
+    from dropwatch.session import new_state_dir
+    return run(spark, data_dir, table_dir or new_state_dir(spark, "master-table"), month_ends(year))
