@@ -521,3 +521,37 @@ def upsert_master_table(spark: SparkSession, data_dir: str, table_dir: str | Non
     from dropwatch.plans.history import month_ends, upsert_master_table as run
     from dropwatch.session import new_state_dir
     return run(spark, data_dir, table_dir or new_state_dir(spark, "master-table"), month_ends(year))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    from dropwatch.session import new_state_dir
+    return state_dir or new_state_dir(spark, name)
+
+
+def stream_patch_builds(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Builds detected from patch pages streamed from the data folder; resumes from ``state_dir``."""
+    from dropwatch.streaming.patch_builds import stream_patch_builds as run
+    return run(spark, data_dir, _stream_state(spark, "stream-patch-builds", state_dir))
+
+
+def stream_review_votes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily votes maintained from streamed review pages, each review counted once."""
+    from dropwatch.streaming.review_votes import stream_review_votes as run
+    return run(spark, data_dir, _stream_state(spark, "stream-review-votes", state_dir),
+               Tables(spark, data_dir).publishers)
+
+
+def stream_interest_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Newest interest value per key from streamed responses."""
+    from dropwatch.streaming.interest import stream_interest_upsert as run
+    return run(spark, data_dir, _stream_state(spark, "stream-interest", state_dir),
+               Tables(spark, data_dir).keyword_terms)
+
+
+def stream_drop_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Drop alerts from streamed price bars."""
+    from dropwatch.streaming.drop_alerts import stream_drop_alerts as run
+    return run(spark, data_dir, _stream_state(spark, "stream-drop-alerts", state_dir),
+               Tables(spark, data_dir).publishers)

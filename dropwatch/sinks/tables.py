@@ -55,6 +55,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType):
         self.spark, self.dir, self.keys, self.schema = spark, table_dir.rstrip("/"), keys, schema
+        if _read_log(spark, self.dir) is None:
+            spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.dir}/_log")
 
     def _log(self) -> DataFrame | None:
         return _read_log(self.spark, self.dir)
@@ -103,6 +105,22 @@ class KeyedTable:
         return True
 
 
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, tag: str) -> bool:
+        """Replace every stored row of the groups listed in ``groups`` (e.g. companies) by ``rows``."""
+        if self.applied(tag):
+            return False
+        cols = [f.name for f in self.schema.fields]
+        group_cols = groups.columns
+        kept = self.read().join(groups.distinct(), group_cols, "left_anti")
+        merged = kept.unionByName(rows.select(*cols))
+        version = self.current_version() + 1
+        counts = write_counted(merged, f"{self.dir}/v={version:08d}")
+        entry = self.spark.createDataFrame(
+            [(version, tag, int(counts["rows"]), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.dir}/_log")
+        return True
+
+
 class RunMarkers:
     """Completion markers of pipeline stages: (stage, as_of, rows, location), append-only."""
 
