@@ -1,0 +1,20 @@
+"""Every job that has reference SQL returns the same bag of rows as the SQL, on the smallest tables."""
+
+import pytest
+
+from dropwatch import jobs
+from dropwatch.reference_sql import all_reference_sql
+from tests.oracle import diff, duck
+
+SQL = all_reference_sql()
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    return duck(small_dir)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, small_dir, con, name):
+    result = diff(getattr(jobs, name)(spark, small_dir), con, SQL[name])
+    assert result is None, result
