@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,15 +24,13 @@ LOG_SCHEMA = T.StructType([
 
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False,
-                  fmt: str = "parquet", metrics: dict | None = None) -> dict:
-    """Write ``df`` and return counts gathered during the write itself (no second pass).
+                  fmt: str = "parquet") -> dict:
+    """Write ``df`` and return the number of rows written.
 
-    ``dynamic`` overwrites only the partitions present in ``df``. ``metrics`` maps a
-    name to an aggregate column to observe besides the row count.
+    For Parquet the count is answered from the written files' footers, so the data is
+    not read a second time. ``dynamic`` overwrites only the partitions present in ``df``.
     """
-    obs = Observation()
-    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in (metrics or {}).items()]
-    writer = df.observe(obs, *aggs).write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -40,7 +38,8 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
-    return dict(obs.get)
+    written = df.sparkSession.read.format(fmt).option("header", True).load(path)
+    return {"rows": written.count()}
 
 
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
