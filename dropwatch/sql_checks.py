@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a job returns, for cross-checking.
+"""SQL (DuckDB dialect) that states what a job returns, for cross-checking.
 
 Each ``<job>.sql`` file sits beside the module that implements the job and reads
 the landed tables as views under their own names, with ``as_of`` at its default.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_check_sql() -> dict[str, str]:
     root = resources.files("dropwatch")
     out: dict[str, str] = {}
     stack = [root]
@@ -23,5 +23,5 @@ def all_reference_sql() -> dict[str, str]:
     return dict(sorted(out.items()))
 
 
-def reference_sql(name: str) -> str:
-    return all_reference_sql()[name]
+def check_sql(name: str) -> str:
+    return all_check_sql()[name]

@@ -1,12 +1,12 @@
-"""Every job that has reference SQL returns the same bag of rows as the SQL, on the smallest tables."""
+"""Every job that has cross-check SQL returns the same bag of rows as the SQL, on the smallest tables."""
 
 import pytest
 
 from dropwatch import jobs
-from dropwatch.reference_sql import all_reference_sql
+from dropwatch.sql_checks import all_check_sql
 from tests.oracle import diff, duck
 
-SQL = all_reference_sql()
+SQL = all_check_sql()
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +15,6 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, small_dir, con, name):
+def test_matches_check_sql(spark, small_dir, con, name):
     result = diff(getattr(jobs, name)(spark, small_dir), con, SQL[name])
     assert result is None, result
