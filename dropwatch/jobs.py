@@ -322,11 +322,7 @@ def crisis_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies left out of the master table: bad app id or market cap."""
-    t = Tables(spark, data_dir)
-    empty = t.publishers.select("company").limit(0)
-    checks = entities.validate_entities(t.publishers, t.price_bars.select("ticker").limit(0),
-                                        empty, empty)
-    return checks.where(F.col("reason").isin("bad_app_id", "bad_market_cap")).select("company").distinct()
+    return entities.entity_data_failures(Tables(spark, data_dir).publishers).select("company").distinct()
 
 
 def master_dataset(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

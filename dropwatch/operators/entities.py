@@ -20,6 +20,16 @@ def entity_slug(publishers: DataFrame) -> DataFrame:
                              remove_spaces(F.col("en_brand")).alias("brand_slug"))
 
 
+def entity_data_failures(publishers: DataFrame) -> DataFrame:
+    """Companies whose own entity data is unusable: (company, reason) for a bad app id or market cap."""
+    app = strip_ws(F.col("app_id"))
+    cap = F.col("market_cap")
+    checks = [("bad_app_id", app.isNull() | ~app.rlike("^[0-9]+$")),
+              ("bad_market_cap", cap.isNull() | F.isnan(cap) | (cap < 0))]
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
+    return publishers.select("company", F.explode(reasons).alias("reason"))
+
+
 def validate_entities(publishers: DataFrame, bar_tickers: DataFrame, review_companies: DataFrame,
                       interest_companies: DataFrame) -> DataFrame:
     """One row per company and failed check, with the company's resolved zone.

@@ -77,14 +77,20 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.dir}/v={v:08d}")
 
-    def merge(self, rows: DataFrame, tag: str, prefer: list[str] | None = None,
+    def applied_tags(self) -> set[str]:
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.select("tag").distinct().collect()}
+
+    def merge(self, rows: DataFrame, tag: str | list[str], prefer: list[str] | None = None,
               partition_by: list[str] | None = None) -> bool:
-        """Merge ``rows`` (at most one per key) unless ``tag`` was applied; True when written.
+        """Merge ``rows`` (at most one per key, unless ``prefer`` decides) unless ``tag`` was applied.
 
         Without ``prefer`` an incoming row replaces the stored row of its key; with it,
-        the row with the greater ``prefer`` tuple wins, whichever arrived first.
+        the row with the greater ``prefer`` tuple wins, whichever arrived first. A list of
+        tags records several inputs merged in one version. True when written.
         """
-        if self.applied(tag):
+        tags = [tag] if isinstance(tag, str) else list(tag)
+        if not tags or all(self.applied(t) for t in tags):
             return False
         cols = [f.name for f in self.schema.fields]
         incoming = rows.select(*cols)

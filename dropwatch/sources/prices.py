@@ -20,7 +20,9 @@ def ingest_price_bars(bars: DataFrame, publishers: DataFrame) -> DataFrame:
 
     Tickers map to companies by exact text; bars of unknown tickers are dropped.
     A NaN close or adjusted close becomes null (a zero stays). Weekend bars are kept.
-    The de-duplication is a grouped ``max_by`` so it combines map-side.
+    Bars are hash-partitioned on ``company`` before the de-duplication, so the grouping
+    and every later per-company window (calendar, returns, labels) share one exchange;
+    a company's bars are bounded by its trading days, so no partition is hot.
     """
     tickers = publishers.where(F.col("ticker").isNotNull()).select("company", "ticker")
     cleaned = bars.join(tickers, "ticker").select(
@@ -28,7 +30,7 @@ def ingest_price_bars(bars: DataFrame, publishers: DataFrame) -> DataFrame:
         nan_to_null("close").alias("close"), nan_to_null("adj_close").alias("adj_close"),
         "volume", "currency", "fetched_at")
     payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("company", "trade_date")])
-    latest = cleaned.groupBy("company", "trade_date").agg(
+    latest = cleaned.repartition("company").groupBy("company", "trade_date").agg(
         F.max_by(payload, F.col("fetched_at")).alias("bar"))
     return latest.select(
         "company", "bar.ticker", "trade_date", "bar.open", "bar.high", "bar.low", "bar.close",
