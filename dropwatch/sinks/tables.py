@@ -36,7 +36,8 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Quotes inside fields are doubled, as spreadsheet tools write them.
+        writer = writer.option("header", True).option("quote", '"').option("escape", '"')
     writer.save(path)
     written = df.sparkSession.read.format(fmt).option("header", True).load(path)
     return {"rows": written.count()}
