@@ -28,13 +28,15 @@ def test_refresh_resumes_after_a_stop(spark, small_dir, tmp_path):
     first = daily_refresh_run(spark, small_dir, out, stop_after="ingest_reviews").collect()
     assert [r["status"] for r in first] == ["done"] * 3
     full = {r["stage"]: r for r in daily_refresh_run(spark, small_dir, out).collect()}
-    assert [full[s]["status"] for s, _, _ in STAGES[:3]] == ["skipped"] * 3
-    assert all(full[s]["status"] == "done" for s, _, _ in STAGES[3:])
+    assert [full[s]["status"] for s, _ in STAGES[:3]] == ["skipped"] * 3
+    assert all(full[s]["status"] == "done" for s, _ in STAGES[3:])
     again = {r["stage"]: r for r in daily_refresh_run(spark, small_dir, out).collect()}
     assert all(r["status"] == "skipped" for r in again.values())
     assert {s: r["rows"] for s, r in again.items()} == {s: r["rows"] for s, r in full.items()}
     assert full["finance_features"]["rows"] == jobs.finance_features(spark, small_dir).count()
     assert read_stage(spark, out, "master_dataset").count() == full["master_dataset"]["rows"]
+    for stage in ("review_sentiment", "trend_summary", "master_dataset"):
+        assert full[stage]["rows"] == getattr(jobs, stage)(spark, small_dir).count(), stage
 
 
 def test_refresh_fails_without_bundle_after_writing_earlier_stages(spark, small_dir, tmp_path):
