@@ -325,13 +325,39 @@ def rejected_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_data_failures(Tables(spark, data_dir).publishers).select("company").distinct()
 
 
+class MasterInputs:
+    """The as_of-independent inputs of the master table, built once per data folder.
+
+    Several runs composed from the same objects share their subplans, so Spark reuses
+    the exchanges (and the JSON and HTML parsing under them) across runs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        t = Tables(spark, data_dir)
+        self.publishers, self.taxonomy = t.publishers, t.keyword_terms
+        self.bars = ingest_price_bars(spark, data_dir)
+        merged = ingest_patches(spark, data_dir)
+        self.local_dates = patches.patch_local_date(merged, t.publishers)
+        self.hotfixes = patches.daily_hotfix_count(merged)
+        self.launch = entities.parse_launch_dates(t.publishers)
+        self.votes = daily_review_votes(spark, data_dir)
+        self.values = ingest_interest(spark, data_dir)
+        self.basis = _basis(spark, data_dir)
+        self.rejected = rejected_companies(spark, data_dir)
+
+    def master(self, as_of) -> DataFrame:
+        targets = event_windows.target_dates(event_windows.launch_window(self.launch, as_of),
+                                             event_windows.patch_window(self.local_dates, as_of))
+        sentiment = reviews.review_sentiment(self.votes, targets, as_of)
+        trend = trends.trend_summary(self.values, self.publishers, self.taxonomy, as_of)
+        signals = master.run_signals(sentiment, trend, self.hotfixes)
+        return master.master_dataset(finance.finance_features(self.bars, as_of), signals, self.basis,
+                                     self.publishers, self.rejected)
+
+
 def master_dataset(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The master table of the run at as_of."""
-    t = Tables(spark, data_dir)
-    signals = master.run_signals(review_sentiment(spark, data_dir, as_of), trend_summary(spark, data_dir, as_of),
-                                 daily_hotfix_count(spark, data_dir))
-    return master.master_dataset(finance_features(spark, data_dir, as_of), signals, _basis(spark, data_dir),
-                                 t.publishers, rejected_companies(spark, data_dir))
+    return MasterInputs(spark, data_dir).master(as_of)
 
 
 def latest_row(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -487,11 +513,9 @@ def predict_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, bundle
     path = bundle_dir if bundle_dir is not None else ensure_bundle(spark, data_dir)
     bundle = model_bundle_io.load_bundle(spark, path)
     t = Tables(spark, data_dir)
-    rows = master.derived_features(master.master_dataset(
-        finance_features(spark, data_dir, as_of),
-        master.run_signals(review_sentiment(spark, data_dir, as_of), trend_summary(spark, data_dir, as_of),
-                           daily_hotfix_count(spark, data_dir)),
-        bundle.basis, t.publishers, rejected_companies(spark, data_dir)))
+    inputs = MasterInputs(spark, data_dir)
+    inputs.basis = bundle.basis
+    rows = master.derived_features(inputs.master(as_of))
     latest = master.latest_row(rows)
     overridden = master.override_hotfix_count(latest, t.hotfix_overrides).select("company", "hotfix_count")
     latest = latest.drop("hotfix_count").join(overridden, "company")
