@@ -151,3 +151,35 @@ class RunMarkers:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(stage, as_of, int(rows), location, now)], self.SCHEMA).coalesce(1).write.mode(
             "append").parquet(self.path)
+
+
+class ChangeLog:
+    """Append-only changes of a keyed table, one folder per streaming micro-batch.
+
+    A batch writes only the keys it changed, to ``batch=<id>`` in overwrite mode, so a
+    batch replayed after a restart rewrites the same folder and nothing is counted
+    twice. The current table is the latest change per key (or the change with the
+    greatest ``prefer`` tuple), computed by one grouped ``max_by`` when read; the cost
+    of a batch is proportional to the batch, not to the table.
+    """
+
+    def __init__(self, spark: SparkSession, log_dir: str, keys: list[str], schema: T.StructType):
+        self.spark, self.dir, self.keys, self.schema = spark, log_dir.rstrip("/"), keys, schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in self.schema.fields]
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.dir}/batch={batch_id:012d}")
+
+    def changes(self) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
+        try:
+            return self.spark.read.schema(full).parquet(self.dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+
+    def current(self, prefer: list[str] | None = None) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        payload = F.struct(*[c for c in cols if c not in self.keys])
+        order = F.struct(*(prefer or []), "batch")
+        return self.changes().groupBy(*self.keys).agg(F.max_by(payload, order).alias("_r")).select(
+            *self.keys, "_r.*").select(*cols)
