@@ -46,12 +46,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    Raises when it is unset, since a machine-local folder would not survive the loss
-    of an executor or be visible to the others.
+    When the session names none, a folder inside the session's warehouse location is
+    used, which a cluster also places on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/dropwatch-state"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
