@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwatch.functions.dates import as_date, epoch_local_date, epoch_utc_date
+from dropwatch.functions.dates import as_date, epoch_local_date, epoch_utc_date, resolve_zone
 from dropwatch.operators.patches import with_zone
 from dropwatch.settings import LAUNCH_WINDOW_DAYS, MIN_PLAYTIME_MINUTES, REVIEW_LANGUAGES
 from dropwatch.sources.review_pages import FULL_REVIEW, parse_pages
@@ -20,6 +20,24 @@ from dropwatch.sources.review_pages import FULL_REVIEW, parse_pages
 BUCKET_SECONDS = 900
 
 
+def local_dates_by_bucket(rows: DataFrame, publishers: DataFrame, ts: str = "timestamp_created",
+                          keep_zone: bool = False) -> DataFrame:
+    """Add ``local_date`` to review rows without joining them on ``company`` alone.
+
+    Distinct (company, 15-minute UTC bucket) pairs meet the zone table (few rows per
+    company and day), and the rows join back on (company, bucket), a key with many values
+    per company, so a publisher holding a large share of the reviews is spread over many
+    partitions instead of one.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(ts) / BUCKET_SECONDS) * BUCKET_SECONDS)
+    keys = bucketed.select("company", "_bucket").where(F.col("_bucket").isNotNull()).distinct()
+    dated = with_zone(keys, publishers).select(
+        "company", "_bucket", "zone", epoch_local_date(F.col("_bucket"), F.col("zone")).alias("local_date"))
+    if not keep_zone:
+        dated = dated.drop("zone")
+    return bucketed.join(dated, ["company", "_bucket"], "left").drop("_bucket")
+
+
 def qualifying_reviews(occurrences: DataFrame, languages=REVIEW_LANGUAGES,
                        min_playtime: int = MIN_PLAYTIME_MINUTES) -> DataFrame:
     """Occurrences from the requested feeds with at least ``min_playtime`` minutes played."""
@@ -31,16 +49,16 @@ def review_local_dates(occurrences: DataFrame, publishers: DataFrame) -> DataFra
     """One row per distinct review with its UTC and local creation dates."""
     distinct = occurrences.groupBy("company", "recommendation_id").agg(
         F.max("timestamp_created").alias("timestamp_created"))
-    return with_zone(distinct, publishers).select(
-        "company", "recommendation_id", "timestamp_created", "zone",
-        epoch_utc_date(F.col("timestamp_created")).alias("utc_date"),
-        epoch_local_date(F.col("timestamp_created"), F.col("zone")).alias("local_date"))
+    dated = local_dates_by_bucket(distinct, publishers, keep_zone=True)
+    zone = F.coalesce(F.col("zone"), resolve_zone(F.lit(None).cast("string")))
+    return dated.select(
+        "company", "recommendation_id", "timestamp_created", zone.alias("zone"),
+        epoch_utc_date(F.col("timestamp_created")).alias("utc_date"), "local_date")
 
 
 def with_local_date(occurrences: DataFrame, publishers: DataFrame) -> DataFrame:
     """Row-level local date of each occurrence (the review's creation time in its company's zone)."""
-    return with_zone(occurrences, publishers).withColumn(
-        "local_date", epoch_local_date(F.col("timestamp_created"), F.col("zone"))).drop("zone")
+    return local_dates_by_bucket(occurrences, publishers)
 
 
 def daily_review_votes(qualifying: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -127,10 +145,9 @@ def ingest_reviews(pages: DataFrame, publishers: DataFrame) -> DataFrame:
     latest = occ.groupBy("company", F.col("r.recommendationid").try_cast("long").alias("recommendation_id")).agg(
         F.max_by(payload, F.struct("fetched_at", "fetch_id")).alias("p")).select(
         "company", "recommendation_id", "p.*")
-    return with_zone(latest, publishers).select(
+    return local_dates_by_bucket(latest, publishers).select(
         "company", "recommendation_id", "author_id", "language", "review", "timestamp_created",
-        "timestamp_updated", "voted_up", "playtime_at_review",
-        epoch_local_date(F.col("timestamp_created"), F.col("zone")).alias("local_date"))
+        "timestamp_updated", "voted_up", "playtime_at_review", "local_date")
 
 
 def review_feed_audit(pages: DataFrame, occurrences: DataFrame) -> DataFrame:
