@@ -226,3 +226,18 @@ def test_weekdays_between_matches_enumeration(spark, n):
     expected = sum(1 for i in range(n + 1) if (start + dt.timedelta(days=i)).weekday() < 5)
     got = spark.range(1).select(weekdays_between(F.lit(start), F.lit(end))).first()[0]
     assert got == expected
+
+
+def test_rescaled_series_stitches_overlapping_requests(spark):
+    # Made-up requests for the test: the second is scaled 2x against the first on the shared days.
+    tax = spark.createDataFrame([("bug", "en", "bug", "bug")], "term string, lang string, category string, concept string")
+    cells = ([(1, "C", "", dt.datetime(2024, 2, 1), D(2024, 1, d), False, "G bug", v)
+              for d, v in zip(range(1, 5), [10, 20, 40, 20])]
+             + [(2, "C", "", dt.datetime(2024, 2, 2), D(2024, 1, d), False, "G bug", v)
+                for d, v in zip(range(3, 7), [80, 40, 100, 50])])
+    unpivoted = spark.createDataFrame(cells, "fetch_id long, company string, geo string, fetched_at timestamp, "
+                                             "date date, is_partial boolean, raw_keyword string, value int")
+    out = trends.interest_rescaled_series(unpivoted, tax)
+    got = [r["value"] for r in out.orderBy("date").collect()]
+    assert approx(got, [20, 40, 80, 40, 100, 50])
+    assert [r["n_requests"] for r in out.orderBy("date").collect()] == [1, 1, 2, 2, 1, 1]
