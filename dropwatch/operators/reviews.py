@@ -175,13 +175,13 @@ def duplicate_review_audit(pages: DataFrame, occurrences: DataFrame) -> DataFram
     """Repeated reviews and retried pages per company with a good page.
 
     Retried pages are counted per (company, feed, cursor, body) group as its size less
-    one; the body is grouped by its SHA-256 and length rather than shuffled whole.
+    one; the body is grouped by its SHA-256 and length (computed in the parsing pass)
+    rather than shuffled whole.
     """
     parsed = parse_pages(pages)
     good = parsed.where("good")
     page_counts = parsed.groupBy("company").agg(F.count_if(~F.col("good")).alias("n_bad_pages"))
-    bodies = pages.select("fetch_id", F.sha2("body", 256).alias("body_hash"), F.length("body").alias("body_len"))
-    retried = good.join(bodies, "fetch_id").groupBy(
+    retried = good.groupBy(
         "company", "language", "request_cursor", "body_hash", "body_len").agg(
         F.count(F.lit(1)).alias("n")).groupBy("company").agg(
         F.sum(F.col("n") - 1).cast("long").alias("n_retried_pages"))

@@ -44,7 +44,8 @@ def body_schema(review: T.StructType) -> T.StructType:
 
 
 def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFrame:
-    """Add ``reviews`` (null unless the page is good), ``good`` and ``bad_reason``.
+    """Add ``reviews`` (null unless the page is good), ``good``, ``bad_reason``, and the body's
+    SHA-256 and length (pruned away by the optimizer where unused).
 
     Reasons for bad pages: 'status' (not 200), 'unparsable' (not a JSON object),
     'no_reviews' (no ``reviews`` array).
@@ -58,7 +59,8 @@ def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFra
     return parsed.select(
         *[c for c in pages.columns if c != "body"],
         F.when(reason.isNull(), F.col("_doc.reviews")).alias("reviews"),
-        reason.isNull().alias("good"), reason.alias("bad_reason"))
+        reason.isNull().alias("good"), reason.alias("bad_reason"),
+        F.sha2(F.col("body"), 256).alias("body_hash"), F.length("body").alias("body_len"))
 
 
 def flatten_review_pages(pages: DataFrame) -> DataFrame:
