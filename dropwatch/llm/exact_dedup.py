@@ -18,10 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropwatch.llm.bits import BITS, is_set, words_of
 from dropwatch.llm.staging import SPACES, stage
 
-#: 8 MB of filter: with three slots a row it separates about ten million rows well.
-FILTER_BITS = 1 << 26
 SLOTS_PER_ROW = 3
 
 
@@ -36,32 +35,18 @@ def _slots(key: Column, bits: int) -> list[Column]:
 
 def repeated_slots(keys: DataFrame, bits: int) -> DataFrame:
     """One row with ``words``: the slots hit by two or more rows of ``keys.key``, 64 to a long."""
-    hit = (
-        keys.select(F.explode(F.array_distinct(F.array(*_slots(F.col("key"), bits)))).alias("slot"))
-        .groupBy("slot").agg(F.count(F.lit(1)).alias("rows"))
-        .where("rows > 1")
-        .groupBy(F.expr("slot div 64").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    )
-    blank = keys.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    whole = hit.unionByName(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return whole.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("words"))
+    hits = keys.select(F.explode(F.array_distinct(F.array(*_slots(F.col("key"), bits)))).alias("slot"))
+    return words_of(hits.groupBy("slot").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), bits)
 
 
 def may_repeat(key: Column, filter_row: DataFrame, bits: int) -> Column:
     """True where every slot of ``key`` was hit by two or more rows."""
-    words = filter_row.scalar()
-    found = F.lit(True)
+    words, found = filter_row.scalar(), F.lit(True)
     for slot in _slots(key, bits):
-        word = F.get(words, F.floor(slot / 64).cast("int"))
-        found = found & (F.expr("1L").bitwiseAND(_shifted(word, slot)) == 1)
+        found = found & is_set(words, slot)
     return found
 
 
-def _shifted(word: Column, slot: Column) -> Column:
-    return F.call_function("shiftrightunsigned", word, (slot % 64).cast("int"))
-
-
 def _tagged(docs: DataFrame, id_col: str, text_col: str, filter_bits: int, row: Column | None = None) -> DataFrame:
     """Id and text digest of each row, with ``maybe`` true where the text may occur again."""
     hashed = docs.select(
@@ -74,7 +59,7 @@ def _tagged(docs: DataFrame, id_col: str, text_col: str, filter_bits: int, row:
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int = BITS) -> DataFrame:
     """Decide for every row whether it stays: ``id, keep_id, group_size, kept, digest``.
 
     Of equal texts the row with the smallest id stays. Rows that repeat an id decide alike.
@@ -95,7 +80,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int = BITS) -> DataFrame:
     """The rows of ``docs`` without copies: one row per distinct text, that with the smallest id."""
     tagged = _tagged(docs, id_col, text_col, filter_bits, F.struct(*[docs[c] for c in docs.columns]))
     first = F.min_by("row", F.struct(F.col("id").isNull(), F.col("id")))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.llm import exact_dedup, packing, quality_rules, token_shards, warc
+from dropwatch.llm import exact_dedup, packing, passages, quality_rules, token_shards, warc
 from dropwatch.llm.tokens import read_tokenizer
 
 
@@ -58,3 +58,13 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
     folder = token_shards.new_shard_folder(docs)
     shards = token_shards.write_shards(docs, folder, vocabulary(tokenizer), end_id=2)
     return token_shards.read_shards(shards, folder).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it occurs elsewhere, and a digest of the rest."""
+    clean = passages.without_repeats(table(spark, data_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return clean.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
