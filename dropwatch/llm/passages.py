@@ -20,7 +20,7 @@ Null ids are allowed. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import among, is_set, send_keys, words_of
+from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed
 from dropwatch.llm.staging import stage, texts
 
 WINDOW = 200
@@ -37,33 +38,6 @@ GRAM = 50
 TOGETHER = 8
 #: Bits that tell which documents have spans (1 MB).
 SPAN_BITS = 1 << 23
-#: Bytes that are hashed at a time; a longer text is taken by itself.
-BLOCK = 1 << 21
-
-_RANDOM = np.random.default_rng(7).integers(1 << 63, size=(2, 256), dtype="u8") * np.uint64(2) + np.uint64(1)
-_BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-class _Hashes:
-    """Hashes of any stretch of ``data`` from running sums of a polynomial modulo 2**64."""
-
-    def __init__(self, data: np.ndarray, kind: int) -> None:
-        n, base = len(data) + 1, _BASES[kind]
-        powers, back = np.full(n, base, "u8"), np.full(n, pow(base, -1, 1 << 64), "u8")
-        powers[0] = back[0] = 1
-        self.back = np.cumprod(back)
-        self.sums = np.zeros(n, "u8")
-        np.cumsum(_RANDOM[kind][data] * np.cumprod(powers)[:-1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.back[start])
-
-
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Place of the first smallest value in each stretch of ``width`` values."""
     place, span = np.arange(len(values), dtype="i4"), 1
@@ -85,7 +59,7 @@ def digits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < WINDOW:
         return none, none, none, none, none.astype("u8")
     starts = np.arange(len(data) - GRAM + 1)
-    gram = _Hashes(data, 0).of(starts, starts + GRAM)
+    gram = Hashes(data, 0).of(starts, starts + GRAM)
     place = _smallest(gram, WINDOW - GRAM + 1).astype("i8")
     text = np.searchsorted(ends, np.arange(len(place)), "right")
     whole = np.arange(len(place)) + WINDOW <= ends[text]
@@ -97,48 +71,19 @@ def digits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], first, last, place[first], gram[place[first]]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows whose texts have about ``BLOCK`` bytes together, these bytes, and where each text ends."""
-    for batch in batches:
-        content = batch.column(batch.schema.get_field_index("text")).cast(pa.binary())
-        ends = np.cumsum([0, *(len(x) for x in (v.as_buffer() for v in content))])
-        at = 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK, "right")) - 1)
-            data = b"".join(content.slice(at, to - at).to_pylist())
-            yield batch.slice(at, to - at), np.frombuffer(data, "u1"), ends[at + 1 : to + 1] - ends[at]
-            at = to
-
-
-def _rows(docs: DataFrame, found: Callable, schema: str) -> DataFrame:
-    """Apply ``found(rows, data, ends)``, which returns columns, to blocks of texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in _blocks(batches):
-            columns = found(rows, data, ends)
-            for at in range(0, len(next(iter(columns.values()))), 100_000):
-                yield pa.record_batch({k: v[at : at + 100_000] for k, v in columns.items()})
-
-    return docs.mapInArrow(run, schema)
-
-
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view("i8"))
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id, version, spans`` of texts with repeated strings; spans are (start, end) in bytes and may overlap."""
 
     def first_digits(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
         keys, counts = np.unique(digits(data, ends)[4], return_counts=True)
-        return {"key": _signed(keys), "n": pa.array(counts)}
+        return {"key": signed(keys), "n": pa.array(counts)}
 
-    repeated = _rows(docs, first_digits, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+    repeated = map_blocks(docs, first_digits, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
     shared = send_keys(repeated)
 
     def stretch_keys(data: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> np.ndarray:
         shape = (last - first).astype("u8") * np.uint64(1 << 20) + (place - first).astype("u8")
-        return _mixed(_Hashes(data, 1).of(first, last + WINDOW) + shape)
+        return mixed(Hashes(data, 1).of(first, last + WINDOW) + shape)
 
     def second_digits(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
         text, first, last, place, gram = digits(data, ends)
@@ -147,16 +92,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         start = np.r_[0, ends][text]
         return {
             "id": rows.column(0).take(pa.array(text)), "version": rows.column(1).take(pa.array(text)),
-            "gram": _signed(gram), "stretch": _signed(stretch_keys(data, first, last, place)),
+            "gram": signed(gram), "stretch": signed(stretch_keys(data, first, last, place)),
             "first": pa.array((first - start).astype("i4")), "last": pa.array((last - start).astype("i4")),
         }
 
     # Places fit 32 bits: one text is far below 2 GB.
     id_type = docs.schema["id"].dataType.simpleString()
-    rows = stage(_rows(docs, second_digits, f"id {id_type}, version int, gram long, stretch long, first int, last int"), "passage-rows")
+    rows = stage(map_blocks(docs, second_digits, f"id {id_type}, version int, gram long, stretch long, first int, last int"), "passage-rows")
     stretches = stage(rows.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("n")), "passage-stretches")
-    mixed = stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    differing = send_keys(mixed.select(F.col("gram").alias("key")))
+    several = stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    differing = send_keys(several.select(F.col("gram").alias("key")))
     done = stretches.where("n > 1").select("stretch")
 
     def contents(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
@@ -165,16 +110,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         kept[kept] = among(differing.value, gram[kept])
         first, last, place = first[kept], last[kept], place[kept]
         keys, one = np.unique(stretch_keys(data, first, last, place), return_index=True)
-        return {"stretch": _signed(keys), "digit": pa.array((place - first)[one].astype("i4")),
+        return {"stretch": signed(keys), "digit": pa.array((place - first)[one].astype("i4")),
                 "content": pa.array([data[a : b + WINDOW].tobytes() for a, b in zip(first[one], last[one])], pa.binary())}
 
     # Equal stretches hold the same strings: one of them speaks for all.
-    stretch_bytes = _rows(docs, contents, "stretch long, digit int, content binary").groupBy("stretch").agg(
+    stretch_bytes = map_blocks(docs, contents, "stretch long, digit int, content binary").groupBy("stretch").agg(
         F.first("digit").alias("digit"), F.first("content").alias("text")
     )
     stretch_bytes = stage(stretch_bytes, "passage-stretch-bytes")
 
-    def strings_of(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> tuple[_Hashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def strings_of(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each string: its row, its number there, its place in ``data``, and the hash of the bytes shared by its neighbours."""
         starts = np.r_[0, ends[:-1]]
         count = ends - starts - WINDOW + 1
@@ -183,15 +128,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         digit = starts[row] + rows.column(1).to_numpy()[row]
         at = starts[row] + nth
         shared_start = digit - (digit - at) // TOGETHER * TOGETHER
-        hashes = _Hashes(data, 1)
+        hashes = Hashes(data, 1)
         return hashes, row, nth, at, hashes.of(shared_start, shared_start - TOGETHER + 1 + WINDOW)
 
     def shared_bytes(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
         _, row, _, _, core = strings_of(rows, data, ends)
         new = np.r_[True, (core[1:] != core[:-1]) | (row[1:] != row[:-1])][: len(core)]
-        return {"key": _signed(core[new])}
+        return {"key": signed(core[new])}
 
-    cores = _rows(stretch_bytes, shared_bytes, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    cores = map_blocks(stretch_bytes, shared_bytes, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated_cores = send_keys(cores)
 
     def strings(known: Broadcast | None = None) -> DataFrame:
@@ -202,9 +147,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             if known is not None:
                 kept = among(known.value, string)
                 string, row, nth = string[kept], row[kept], nth[kept]
-            return {"string": _signed(string), "stretch": rows.column(0).take(pa.array(row)), "nth": pa.array(nth.astype("i4"))}
+            return {"string": signed(string), "stretch": rows.column(0).take(pa.array(row)), "nth": pa.array(nth.astype("i4"))}
 
-        return _rows(stretch_bytes, whole_strings, "string long, stretch long, nth int")
+        return map_blocks(stretch_bytes, whole_strings, "string long, stretch long, nth int")
 
     common = strings().groupBy("string").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b").select("string")
     common = stage(common, "passage-common-strings")

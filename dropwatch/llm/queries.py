@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.llm import exact_dedup, packing, passages, quality_rules, token_shards, warc
+from dropwatch.llm import exact_dedup, ngram_join, packing, passages, quality_rules, token_shards, warc
 from dropwatch.llm.tokens import read_tokenizer
 
 
@@ -68,3 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_bytes", removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the size of its shingle set and the first document of its near copies."""
+    return ngram_join.near_copies(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
