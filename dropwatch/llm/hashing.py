@@ -62,3 +62,13 @@ def map_blocks(docs: DataFrame, found: Callable, schema: str) -> DataFrame:
 
 def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view("i8"))
+
+
+def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of the texts that end at ``ends`` in ``data``."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    edge = np.zeros(len(data) + 1, bool)
+    edge[ends] = edge[0] = True
+    start = np.flatnonzero(~space & (np.r_[True, space[:-1]][: len(data)] | edge[:-1]))
+    end = np.flatnonzero(~space & (np.r_[space[1:], True][: len(data)] | edge[1:])) + 1
+    return start, end

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import among, send_keys
 from dropwatch.llm.components import components
-from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed
+from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed, words
 from dropwatch.llm.staging import stage, texts
 
 WORDS = 5
@@ -48,11 +48,7 @@ _LOWER[65:91] += 32
 def shingles(data: np.ndarray, ends: np.ndarray, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text: row numbers and hashes, by row, frequency level and hash."""
     none = np.empty(0, "i8"), np.empty(0, "u8")
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.zeros(len(data) + 1, bool)
-    edge[ends] = edge[0] = True
-    start = np.flatnonzero(~space & (np.r_[True, space[:-1]] | edge[:-1]))
-    end = np.flatnonzero(~space & (np.r_[space[1:], True] | edge[1:])) + 1
+    start, end = words(data, ends)
     if not len(start):
         return none
     word = mixed(Hashes(_LOWER[data], 0).of(start, end) + (end - start).astype("u8"))

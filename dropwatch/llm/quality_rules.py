@@ -113,4 +113,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    return measures(docs, id_col, text_col, row).where(~base_failed() & passes(rules)).select("row.*")
+    # A filter may not move below a column such as this one. Otherwise the planner would write the whole
+    # computation of each measure into the condition, once for every use.
+    measured = measures(docs, id_col, text_col, row).withColumn("place", F.monotonically_increasing_id())
+    return measured.where((F.col("place") >= 0) & ~base_failed() & passes(rules)).select("row.*")

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.llm import exact_dedup, ngram_join, packing, passages, quality_rules, token_shards, warc
+from dropwatch.llm import (
+    chunked_bpe,
+    exact_dedup,
+    license_scan,
+    masked_lm,
+    ngram_join,
+    packing,
+    passages,
+    quality_rules,
+    token_shards,
+    warc,
+)
 from dropwatch.llm.tokens import read_tokenizer
 
 
@@ -73,3 +84,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its shingle set and the first document of its near copies."""
     return ngram_join.near_copies(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def encoded_texts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = chunked_bpe.encode(table(spark, data_dir, "documents"), vocabulary(tokenizer))
+    return encoded.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every page, its own or that of its directory."""
+    return license_scan.scan(table(spark, data_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
+def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document by a masked language model that is trained on all documents."""
+    docs = table(spark, data_dir, "documents")
+    return masked_lm.score(docs, masked_lm.train(docs)).withColumnRenamed("id", "doc_id")
