@@ -59,7 +59,8 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes
         yield pa.record_batch([pa.array([made], pa.binary())], ["dictionary"])
 
     sample = docs.orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCS)
-    return bytes(sample.select("text").coalesce(1).mapInArrow(train, "dictionary binary").first()[0])
+    made = sample.select("text").coalesce(1).mapInArrow(train, "dictionary binary").first()
+    return bytes(made[0]) if made else b""
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,

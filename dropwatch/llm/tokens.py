@@ -13,12 +13,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Entries a cache may hold before it starts anew; about 100 MB.
 CACHE_ENTRIES = 500_000
 #: A word of plain letters with at most one mark behind: its letters are one piece to the tokenizer.
-PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+ACCENTED = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
 
 
 class _Words(dict):
@@ -27,6 +28,9 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenizer, self.pieces = tokenizer, {}
+        # How the vocabulary spells the bytes of accented letters.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = str.maketrans({c: spell(c)[0][0] for c in ACCENTED})
 
     def __missing__(self, word: str) -> bytes:
         plain = PLAIN.fullmatch(word)
@@ -45,7 +49,7 @@ class _Words(dict):
         if ids is None:
             if len(self.pieces) >= CACHE_ENTRIES:
                 self.pieces.clear()
-            ids = self.pieces[text] = _packed([t.id for t in self.tokenizer.model.tokenize(text)])
+            ids = self.pieces[text] = _packed([t.id for t in self.tokenizer.model.tokenize(text.translate(self.spelling))])
         return ids
 
 
@@ -61,7 +65,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words = _Words(self.tokenizer)
-        probe = "One  two,\nTHREE"
+        probe = "One  two,\nTHREE café Süß!"
         if self.packed(probe) != _packed(self.tokenizer.encode(probe, add_special_tokens=False).ids):
             raise ValueError("the tokenizer must lower-case the text and drop white space")
 
