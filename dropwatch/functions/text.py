@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML entities decoded in cell text, as (entity, character); '&amp;' goes last so
-# that an escaped entity such as '&amp;lt;' decodes once, to '&lt;'.
-HTML_ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&apos;", "'"), ("&nbsp;", " "), ("&#160;", " "), ("&amp;", "&"),
-)
+# Characters of the named HTML entities, by "&name;".
+NAMED_ENTITIES = {f"&{name}": char for name, char in html5.items() if name.endswith(";")}
 
 # Titles that stand for a missing title.
 MISSING_TITLES = ("", "N/A", "None")
@@ -25,10 +24,18 @@ def strip_ws(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    out = c
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Replace every named and numbered HTML entity once; unknown ones stay as they are."""
+    named = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
+
+    def decoded(part: Column) -> Column:
+        number = F.coalesce(F.conv(F.nullif(F.regexp_extract(part, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1), F.lit("")), 16, 10),
+                            F.nullif(F.regexp_extract(part, r"^&#([0-9]{1,7});$", 1), F.lit(""))).cast("int")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+        return F.coalesce(F.try_element_at(named, part), char, part)
+
+    parts = F.regexp_extract_all(c, F.lit(r"&#?[0-9a-zA-Z]+;|[^&]+|&"), 0)
+    return F.when(c.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
 def strip_tags(c: Column) -> Column:

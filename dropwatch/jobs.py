@@ -64,7 +64,8 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The finance table of the run at ``as_of``."""
-    return finance.finance_features(ingest_price_bars(spark, data_dir), as_of)
+    made = finance.finance_features(ingest_price_bars(spark, data_dir), as_of)
+    return made.select("company", "date", "close", "volume", "window_start", "daily_return", "volatility_7d")
 
 
 def forward_drop_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ def _candidates(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
         F.col("uploaded_at").alias("seen_at"), F.col("export_id").alias("source_id"),
         F.lit(0).alias("from_page"))
     both = pages.unionByName(exports)
+    # A number too long for a build id is none.
     return both.where(strip_ws(F.col("build_text")).rlike(r"^[0-9]+$")).withColumn(
-        "build_id", strip_ws(F.col("build_text")).cast("long"))
+        "build_id", strip_ws(F.col("build_text")).try_cast("long")).where("build_id is not null")
 
 
 def ingest_patches(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,11 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   fmt: str = "parquet") -> dict:
     """Write ``df`` and return the number of rows written.
 
-    For Parquet the count is answered from the written files' footers, so the data is
-    not read a second time. ``dynamic`` overwrites only the partitions present in ``df``.
+    The rows are counted while they are written, so the data is not read a second time and other
+    partitions don't count. ``dynamic`` overwrites only the partitions present in ``df``.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -39,8 +40,7 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # Quotes inside fields are doubled, as spreadsheet tools write them.
         writer = writer.option("header", True).option("quote", '"').option("escape", '"')
     writer.save(path)
-    written = df.sparkSession.read.format(fmt).option("header", True).load(path)
-    return {"rows": written.count()}
+    return {"rows": written.get.get("rows", 0)}
 
 
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -105,24 +105,9 @@ class KeyedTable:
             merged = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
         version = self.current_version() + 1
         counts = write_counted(merged, f"{self.dir}/v={version:08d}", partition_by)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
-            [(version, tag, int(counts["rows"]), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.dir}/_log")
-        return True
-
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, tag: str) -> bool:
-        """Replace every stored row of the groups listed in ``groups`` (e.g. companies) by ``rows``."""
-        if self.applied(tag):
-            return False
-        cols = [f.name for f in self.schema.fields]
-        group_cols = groups.columns
-        kept = self.read().join(groups.distinct(), group_cols, "left_anti")
-        merged = kept.unionByName(rows.select(*cols))
-        version = self.current_version() + 1
-        counts = write_counted(merged, f"{self.dir}/v={version:08d}")
-        entry = self.spark.createDataFrame(
-            [(version, tag, int(counts["rows"]), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+            [(version, t, int(counts["rows"]), now) for t in tags], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.dir}/_log")
         return True
 

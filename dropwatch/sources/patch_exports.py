@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 EXPORT_FIELDS = (("Date", "date_text"), ("Day", "day"), ("Time", "time_text"),
                  ("Patch_Title", "title"), ("Build_ID", "build_text"), ("Patch_Link", "link"))
 
-# One CSV field after the start of the line or a comma: quoted (doubled quotes inside) or bare.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field with the comma before it: quoted (doubled quotes inside) or bare.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def csv_value(raw: Column) -> Column:
@@ -33,7 +33,7 @@ def scan_patch_exports(exports: DataFrame) -> DataFrame:
                            F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
     data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
     fields = data.select("export_id", "company", "uploaded_at",
-                         F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELD), 1).alias("fields"))
+                         F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(CSV_FIELD), 1).alias("fields"))
     cols = []
     for i, (_, name) in enumerate(EXPORT_FIELDS):
         cols.append(csv_value(F.try_element_at(F.col("fields"), F.lit(i + 1))).alias(name))

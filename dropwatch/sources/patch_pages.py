@@ -46,18 +46,18 @@ def page_rows(pages: DataFrame) -> DataFrame:
 def extract_patch_rows(pages: DataFrame) -> DataFrame:
     """One row per builds-table row with at least 7 cells; a page fetched twice gives its rows twice."""
     rows = page_rows(pages).where(F.size("cells") >= MIN_CELLS)
-    title_cell = F.col("cells")[3]
+    title_cell = F.get("cells", F.lit(3))
     has_anchor = title_cell.rlike(r"(?is)<a\b")
     href = html_text(F.regexp_extract(title_cell, ANCHOR_HREF, 1))
     return rows.select(
         "page_id", "company", "fetched_at",
-        html_text(F.col("cells")[0]).alias("date_text"),
-        html_text(F.col("cells")[1]).alias("day"),
-        html_text(F.col("cells")[2]).alias("time_text"),
+        html_text(F.get("cells", F.lit(0))).alias("date_text"),
+        html_text(F.get("cells", F.lit(1))).alias("day"),
+        html_text(F.get("cells", F.lit(2))).alias("time_text"),
         F.when(has_anchor, html_text(F.regexp_extract(title_cell, ANCHOR, 1)))
         .otherwise(html_text(title_cell)).alias("title"),
         F.when(has_anchor, resolve_link(href, F.col("url"))).otherwise(F.lit("")).alias("link"),
-        html_text(F.col("cells")[6]).alias("build_text"))
+        html_text(F.get("cells", F.lit(6))).alias("build_text"))
 
 
 def short_rows(pages: DataFrame) -> DataFrame:

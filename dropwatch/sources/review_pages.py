@@ -7,7 +7,7 @@ parse lands in the corrupt-record column, which is how bad pages are told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,23 @@ def body_schema(review: T.StructType) -> T.StructType:
                          T.StructField(CORRUPT, T.StringType())])
 
 
+def _as_text(kind: T.DataType) -> T.DataType:
+    """The same structure with every value as text, so that one odd value doesn't spoil its page."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind])
+    return T.StringType()
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """``value`` with its declared types; what doesn't fit becomes null, and a fraction is cut off."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*[_typed(value.getField(f.name), f.dataType).alias(f.name) for f in kind])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.LongType):
+        return F.coalesce(value.try_cast("long"), value.try_cast("double").try_cast("long"))
+    return value.try_cast(kind)
+
+
 def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFrame:
     """Add ``reviews`` (null unless the page is good), ``good``, ``bad_reason``, and the body's
     SHA-256 and length (pruned away by the optimizer where unused).
@@ -50,7 +67,7 @@ def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFra
     Reasons for bad pages: 'status' (not 200), 'unparsable' (not a JSON object),
     'no_reviews' (no ``reviews`` array).
     """
-    doc = F.from_json(F.col("body"), body_schema(review), {"columnNameOfCorruptRecord": CORRUPT})
+    doc = F.from_json(F.col("body"), body_schema(_as_text(review)), {"columnNameOfCorruptRecord": CORRUPT})
     parsed = pages.withColumn("_doc", doc)
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("http_status").isNull(), F.lit("status"))
@@ -58,16 +75,17 @@ def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFra
               .when(F.col("_doc.reviews").isNull(), F.lit("no_reviews")))
     return parsed.select(
         *[c for c in pages.columns if c != "body"],
-        F.when(reason.isNull(), F.col("_doc.reviews")).alias("reviews"),
+        F.when(reason.isNull(), F.transform("_doc.reviews", lambda r: _typed(r, review))).alias("reviews"),
         reason.isNull().alias("good"), reason.alias("bad_reason"),
         F.sha2(F.col("body"), 256).alias("body_hash"), F.length("body").alias("body_len"))
 
 
 def flatten_review_pages(pages: DataFrame) -> DataFrame:
     """One row per review element of every good page; repeats and retried pages all count."""
-    good = parse_pages(pages).where("good")
-    return good.select("fetch_id", "company", F.col("language").alias("page_language"),
-                       F.explode("reviews").alias("r")).select(
+    # Bad pages have no list. Dropping them after the explode parses each body once.
+    listed = parse_pages(pages).select("fetch_id", "company", F.col("language").alias("page_language"),
+                                       F.explode_outer("reviews").alias("r"))
+    return listed.where("r is not null").select(
         "fetch_id", "company", "page_language",
         F.col("r.recommendationid").try_cast("long").alias("recommendation_id"),
         F.col("r.timestamp_created").alias("timestamp_created"),
