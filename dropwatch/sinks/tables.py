@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,11 +27,10 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   fmt: str = "parquet") -> dict:
     """Write ``df`` and return the number of rows written.
 
-    The rows are counted while they are written, so the data is not read a second time and other
-    partitions don't count. ``dynamic`` overwrites only the partitions present in ``df``.
+    A table written as a whole is counted from its files, where Parquet's footers have the answer.
+    ``dynamic`` overwrites only the partitions present in ``df``, so there only ``df``'s rows count.
     """
-    written = Observation()
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -40,7 +39,9 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
         # Quotes inside fields are doubled, as spreadsheet tools write them.
         writer = writer.option("header", True).option("quote", '"').option("escape", '"')
     writer.save(path)
-    return {"rows": written.get.get("rows", 0)}
+    if dynamic:
+        return {"rows": df.count()}
+    return {"rows": df.sparkSession.read.schema(df.schema).format(fmt).option("header", True).load(path).count()}
 
 
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
