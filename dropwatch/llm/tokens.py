@@ -8,6 +8,7 @@ words are looked up instead of encoded again.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Entries a cache may hold before it starts anew; about 100 MB.
 CACHE_ENTRIES = 500_000
-#: A word of plain letters with at most one mark behind: its letters are one piece to the tokenizer.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Plain letters, then marks: to the tokenizer, the letters are one piece and all the marks another.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&]*)")
 ACCENTED = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
 
 
@@ -49,12 +50,13 @@ class _Words(dict):
         if ids is None:
             if len(self.pieces) >= CACHE_ENTRIES:
                 self.pieces.clear()
-            ids = self.pieces[text] = _packed([t.id for t in self.tokenizer.model.tokenize(text.translate(self.spelling))])
+            spelt = text if text.isascii() else text.translate(self.spelling)
+            ids = self.pieces[text] = _packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
         return ids
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -65,7 +67,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words = _Words(self.tokenizer)
-        probe = "One  two,\nTHREE café Süß!"
+        probe = "One  two,\nTHREE café Süß!?** 5%"
         if self.packed(probe) != _packed(self.tokenizer.encode(probe, add_special_tokens=False).ids):
             raise ValueError("the tokenizer must lower-case the text and drop white space")
 
