@@ -58,7 +58,10 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes
             made = b""
         yield pa.record_batch([pa.array([made], pa.binary())], ["dictionary"])
 
-    sample = docs.orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCS)
+    # Twice the rows that are needed pass the hash, so the sort stays small however many documents there are.
+    share = 2 * DICTIONARY_DOCS / max(docs.count(), 2 * DICTIONARY_DOCS)
+    drawn = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    sample = drawn.orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCS)
     made = sample.select("text").coalesce(1).mapInArrow(train, "dictionary binary").first()
     return bytes(made[0]) if made else b""
 
