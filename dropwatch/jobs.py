@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, crisis, entities, event_windows, patches, reviews, timeseries, trends
+from dropwatch.operators import calendar, complaints, crisis, drawdown, entities, event_windows, patches, reviews, timeseries, trends
 from dropwatch.plans import backfill, finance, master
 from dropwatch.model import bundle as model_bundle_io
 from dropwatch.model import holdout, metrics, scoring, stacking, training
 from dropwatch.session import state_root
-from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, WARMUP_DAYS
+from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, MIN_PLAYTIME_MINUTES, REVIEW_LANGUAGES, WARMUP_DAYS
 from dropwatch.sources import interest, patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
 
@@ -75,6 +75,11 @@ def forward_drop_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.select("company", "date", "close", nxt.alias("min_next_3"), label.alias("label"))
 
 
+def price_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's deepest fall from a previous high, with dates and recovery."""
+    return drawdown.price_drawdown_report(align_to_calendar(spark, data_dir))
+
+
 # ---------------------------------------------------------------- entities
 
 def parse_launch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +121,13 @@ def ingest_patches(spark: SparkSession, data_dir: str) -> DataFrame:
                                   patch_exports.scan_patch_exports(t.patch_exports))
 
 
+def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts of all patch rows with the date read from each, null where none can be read."""
+    t = Tables(spark, data_dir)
+    return patches.patch_date_texts(patch_pages.extract_patch_rows(t.patch_pages),
+                                    patch_exports.scan_patch_exports(t.patch_exports))
+
+
 def is_hotfix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotfix flag of every merged patch."""
     return ingest_patches(spark, data_dir).select("company", "build_id", "patch_title", "is_hotfix")
@@ -169,7 +181,8 @@ def qualifying_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local creation date of every distinct review in its company's zone."""
-    return reviews.review_local_dates(flatten_review_pages(spark, data_dir), Tables(spark, data_dir).publishers)
+    t = Tables(spark, data_dir)
+    return reviews.review_local_dates(reviews.zoned_occurrences(t.review_pages, t.publishers))
 
 
 def daily_review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +192,9 @@ def daily_review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_in_event_windows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Qualifying occurrences on target dates up to as_of."""
-    return reviews.reviews_in_event_windows(qualifying_reviews(spark, data_dir), Tables(spark, data_dir).publishers,
-                                            target_dates(spark, data_dir, as_of), as_of)
+    t = Tables(spark, data_dir)
+    qualifying = reviews.qualifying_reviews(reviews.zoned_occurrences(t.review_pages, t.publishers))
+    return reviews.reviews_in_event_windows(qualifying, target_dates(spark, data_dir, as_of), as_of)
 
 
 def review_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -188,6 +202,25 @@ def review_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return reviews.review_sentiment(daily_review_votes(spark, data_dir), target_dates(spark, data_dir, as_of), as_of)
 
 
+def companies_without_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Companies for which the sentiment table at as_of has no row, and why."""
+    return reviews.companies_without_sentiment(Tables(spark, data_dir).publishers, daily_review_votes(spark, data_dir),
+                                               target_dates(spark, data_dir, as_of), as_of)
+
+
+def negative_review_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes in which negative reviews suddenly pile up, and whether a patch came just before."""
+    return complaints.negative_review_surges(daily_review_votes(spark, data_dir), patch_local_date(spark, data_dir))
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set each game's negative reviews apart from its positive ones."""
+    fields = ["language", "review", "voted_up", "playtime_at_review"]
+    distinct = reviews.distinct_reviews(Tables(spark, data_dir).review_pages, fields)
+    return complaints.complaint_terms(distinct.where(
+        F.col("language").isin(*REVIEW_LANGUAGES) & (F.col("playtime_at_review") >= MIN_PLAYTIME_MINUTES)))
+
+
 def launch_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes in each game's launch window."""
     launch = entities.parse_launch_dates(Tables(spark, data_dir).publishers)
@@ -223,12 +256,14 @@ def duplicate_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct review authors per company."""
-    return reviews.approx_distinct_reviewers(ingest_reviews(spark, data_dir))
+    return reviews.approx_distinct_reviewers(
+        reviews.distinct_reviews(Tables(spark, data_dir).review_pages, ["author_id"]))
 
 
 def playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile playtime at review per company."""
-    return reviews.playtime_quantiles(ingest_reviews(spark, data_dir))
+    return reviews.playtime_quantiles(
+        reviews.distinct_reviews(Tables(spark, data_dir).review_pages, ["playtime_at_review"]))
 
 
 def validate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -564,6 +599,12 @@ def stream_review_votes(spark: SparkSession, data_dir: str, state_dir: str | Non
                Tables(spark, data_dir).publishers)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bad review pages of both crawlers, set aside from the stream with reason and body."""
+    from dropwatch.streaming.quarantine import stream_quarantine as run
+    return run(spark, data_dir, _stream_state(spark, "stream-quarantine", state_dir))
+
+
 def stream_interest_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Newest interest value per key from streamed responses."""
     from dropwatch.streaming.interest import stream_interest_upsert as run

@@ -48,6 +48,13 @@ def ingest_patches(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
         is_hotfix(F.col("patch_title")).alias("is_hotfix")).select(*PATCH_COLUMNS)
 
 
+def patch_date_texts(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Every distinct date text of the patch rows, how often it occurs, and the date read from it or null."""
+    texts = page_rows.select("date_text").unionByName(export_rows.select("date_text")).where("date_text is not null")
+    return texts.groupBy("date_text").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
+        "patch_date", parse_mixed_dates(F.col("date_text")))
+
+
 def company_zones(publishers: DataFrame) -> DataFrame:
     return publishers.select("company", resolve_zone(F.col("tz")).alias("zone"))
 

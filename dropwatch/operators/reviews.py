@@ -12,32 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwatch.functions.dates import as_date, epoch_local_date, epoch_utc_date, resolve_zone
+from dropwatch.functions.dates import as_date, epoch_local_date, epoch_utc_date
 from dropwatch.operators.patches import with_zone
 from dropwatch.settings import LAUNCH_WINDOW_DAYS, MIN_PLAYTIME_MINUTES, REVIEW_LANGUAGES
-from dropwatch.sources.review_pages import FULL_REVIEW, parse_pages
+from dropwatch.sources.review_pages import FULL_REVIEW, flatten_review_pages, parse_pages
 
 BUCKET_SECONDS = 900
 
 
-def local_dates_by_bucket(rows: DataFrame, publishers: DataFrame, ts: str = "timestamp_created",
-                          keep_zone: bool = False) -> DataFrame:
-    """Add ``local_date`` to review rows without joining them on ``company`` alone.
-
-    Distinct (company, 15-minute UTC bucket) pairs meet the zone table (few rows per
-    company and day), and the rows join back on (company, bucket), a key with many values
-    per company, so a publisher holding a large share of the reviews is spread over many
-    partitions instead of one.
-    """
-    bucketed = rows.withColumn("_bucket", F.floor(F.col(ts) / BUCKET_SECONDS) * BUCKET_SECONDS)
-    keys = bucketed.select("company", "_bucket").where(F.col("_bucket").isNotNull()).distinct()
-    dated = with_zone(keys, publishers).select(
-        "company", "_bucket", "zone", epoch_local_date(F.col("_bucket"), F.col("zone")).alias("local_date"))
-    if not keep_zone:
-        dated = dated.drop("zone")
-    return bucketed.join(dated, ["company", "_bucket"], "left").drop("_bucket")
-
-
 def qualifying_reviews(occurrences: DataFrame, languages=REVIEW_LANGUAGES,
                        min_playtime: int = MIN_PLAYTIME_MINUTES) -> DataFrame:
     """Occurrences from the requested feeds with at least ``min_playtime`` minutes played."""
@@ -45,20 +27,23 @@ def qualifying_reviews(occurrences: DataFrame, languages=REVIEW_LANGUAGES,
                              & (F.col("playtime_at_review") >= min_playtime))
 
 
-def review_local_dates(occurrences: DataFrame, publishers: DataFrame) -> DataFrame:
-    """One row per distinct review with its UTC and local creation dates."""
-    distinct = occurrences.groupBy("company", "recommendation_id").agg(
-        F.max("timestamp_created").alias("timestamp_created"))
-    dated = local_dates_by_bucket(distinct, publishers, keep_zone=True)
-    zone = F.coalesce(F.col("zone"), resolve_zone(F.lit(None).cast("string")))
-    return dated.select(
-        "company", "recommendation_id", "timestamp_created", zone.alias("zone"),
-        epoch_utc_date(F.col("timestamp_created")).alias("utc_date"), "local_date")
+def zoned_occurrences(pages: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Every review occurrence with the ``zone`` of its company.
+
+    The zone joins the pages, one row for up to a hundred reviews, before they are parsed and
+    exploded. So each body is read once and no join moves single reviews.
+    """
+    return flatten_review_pages(with_zone(pages, publishers), keep=("zone",))
 
 
-def with_local_date(occurrences: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Row-level local date of each occurrence (the review's creation time in its company's zone)."""
-    return local_dates_by_bucket(occurrences, publishers)
+def review_local_dates(zoned: DataFrame) -> DataFrame:
+    """One row per distinct review with its UTC and local creation dates."""
+    distinct = zoned.groupBy("company", "recommendation_id").agg(
+        F.max("timestamp_created").alias("timestamp_created"), F.max("zone").alias("zone"))
+    return distinct.select(
+        "company", "recommendation_id", "timestamp_created", "zone",
+        epoch_utc_date(F.col("timestamp_created")).alias("utc_date"),
+        epoch_local_date(F.col("timestamp_created"), F.col("zone")).alias("local_date"))
 
 
 def daily_review_votes(qualifying: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -84,10 +69,25 @@ def review_sentiment(daily_votes: DataFrame, targets: DataFrame, as_of) -> DataF
     return daily_votes.where(F.col("date") <= as_date(as_of)).join(keys, ["company", "date"], "left_semi")
 
 
-def reviews_in_event_windows(qualifying: DataFrame, publishers: DataFrame, targets: DataFrame,
-                             as_of) -> DataFrame:
-    """Qualifying occurrences whose local date is a target date up to ``as_of``, each kept once."""
-    rows = with_local_date(qualifying, publishers).where(F.col("local_date") <= as_date(as_of))
+def companies_without_sentiment(publishers: DataFrame, daily_votes: DataFrame, targets: DataFrame, as_of) -> DataFrame:
+    """Companies with no sentiment row at ``as_of``: none of their event dates has a qualifying review."""
+    n_targets = targets.groupBy("company").agg(F.count(F.lit(1)).alias("n_target_dates"))
+    last = daily_votes.where(F.col("date") <= as_date(as_of)).groupBy("company").agg(F.max("date").alias("last_review_date"))
+    missing = publishers.select("company").distinct().join(
+        review_sentiment(daily_votes, targets, as_of).select("company").distinct(), "company", "left_anti")
+    n = F.coalesce("n_target_dates", F.lit(0)).cast("long")
+    return missing.join(n_targets, "company", "left").join(last, "company", "left").select(
+        "company", F.when(n == 0, "no_target_dates").otherwise("no_qualifying_reviews").alias("reason"),
+        n.alias("n_target_dates"), "last_review_date")
+
+
+def reviews_in_event_windows(qualifying: DataFrame, targets: DataFrame, as_of) -> DataFrame:
+    """Qualifying occurrences whose local date is a target date up to ``as_of``, each kept once.
+
+    The occurrences carry their ``zone``.
+    """
+    local = epoch_local_date(F.col("timestamp_created"), F.col("zone"))
+    rows = qualifying.withColumn("local_date", local).where(F.col("local_date") <= as_date(as_of))
     keys = targets.select("company", F.col("date").alias("local_date"))
     return rows.join(keys, ["company", "local_date"], "left_semi").select(
         "fetch_id", "company", "recommendation_id", "local_date", "voted_up")
@@ -132,22 +132,30 @@ def patch_sentiment_shift(daily_votes: DataFrame, hotfix_days: DataFrame) -> Dat
                       (after - before).alias("shift"))
 
 
-def ingest_reviews(pages: DataFrame, publishers: DataFrame) -> DataFrame:
-    """One row per company and review from good pages; a repeated review is taken from
-    the latest fetch (then the largest fetch id). Text is kept byte for byte."""
-    good = parse_pages(pages, FULL_REVIEW).where("good")
-    occ = good.select("company", "fetch_id", "fetched_at", F.explode("reviews").alias("r"))
-    payload = F.struct(
-        F.col("r.author.steamid").alias("author_id"), F.col("r.language").alias("language"),
-        F.col("r.review").alias("review"), F.col("r.timestamp_created").alias("timestamp_created"),
-        F.col("r.timestamp_updated").alias("timestamp_updated"), F.col("r.voted_up").alias("voted_up"),
-        F.col("r.author.playtime_at_review").alias("playtime_at_review"))
-    latest = occ.groupBy("company", F.col("r.recommendationid").try_cast("long").alias("recommendation_id")).agg(
+REVIEW_FIELDS = {
+    "author_id": "r.author.steamid", "language": "r.language", "review": "r.review",
+    "timestamp_created": "r.timestamp_created", "timestamp_updated": "r.timestamp_updated",
+    "voted_up": "r.voted_up", "playtime_at_review": "r.author.playtime_at_review",
+}
+
+
+def distinct_reviews(pages: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per company and review from good pages with only the named ``fields``, so that no other is
+    shuffled. A repeated review is taken from the latest fetch (then the largest fetch id).
+
+    Fields are those of ``REVIEW_FIELDS`` and columns of the pages.
+    """
+    listed = parse_pages(pages, FULL_REVIEW).withColumn("r", F.explode_outer("reviews")).where("r is not null")
+    payload = F.struct(*[F.col(REVIEW_FIELDS.get(f, f)).alias(f) for f in fields])
+    return listed.groupBy("company", F.col("r.recommendationid").try_cast("long").alias("recommendation_id")).agg(
         F.max_by(payload, F.struct("fetched_at", "fetch_id")).alias("p")).select(
         "company", "recommendation_id", "p.*")
-    return local_dates_by_bucket(latest, publishers).select(
-        "company", "recommendation_id", "author_id", "language", "review", "timestamp_created",
-        "timestamp_updated", "voted_up", "playtime_at_review", "local_date")
+
+
+def ingest_reviews(pages: DataFrame, publishers: DataFrame) -> DataFrame:
+    """One row per company and review with its local date. Text is kept byte for byte."""
+    latest = distinct_reviews(with_zone(pages, publishers), [*REVIEW_FIELDS, "zone"])
+    return latest.withColumn("local_date", epoch_local_date(F.col("timestamp_created"), F.col("zone"))).drop("zone")
 
 
 def review_feed_audit(pages: DataFrame, occurrences: DataFrame) -> DataFrame:

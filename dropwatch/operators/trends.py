@@ -121,20 +121,21 @@ def signal_correlation(daily_votes: DataFrame, peaks: DataFrame) -> DataFrame:
 
 
 def interest_rescaled_series(unpivoted: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Stitch separately scaled requests into one comparable daily series per company, geo, keyword.
+    """Stitch separately scaled requests into comparable daily series per company, geo and keyword.
 
     Each request is scaled to its own peak of 100. Requests of one (company, geo) and
     keyword family (the least category among their known terms, so bug-term requests
     and sentiment-term requests form separate chains) are ordered by their first day.
     Each link's factor is the ratio of the previous request's values to this
-    request's values, summed over the (keyword, day) cells both cover (1 when they
-    share no positive cells). The running product of the factors puts every request
-    on the scale of the first in its chain; days covered by several requests average
-    the rescaled values; the stitched series is renormalised to a peak of 100 per
-    (company, geo, family). All steps are joins, grouped sums and windows.
+    request's values, summed over the (keyword, day) cells both cover; partial days
+    count for neither. Requests that share no positive cell can't be compared, so a new
+    ``segment`` starts there: values are comparable within a segment only. The running
+    product of the factors puts a segment on the scale of its first request; days covered
+    by several of its requests average the rescaled values, and each segment is
+    renormalised to a peak of 100. All steps are joins, grouped sums and windows.
     """
     cells = (unpivoted.where(F.col("value").isNotNull())
-             .select("fetch_id", "company", "geo", "fetched_at", "date", "raw_keyword", "value")
+             .select("fetch_id", "company", "geo", "fetched_at", "date", "is_partial", "raw_keyword", "value")
              .dropDuplicates(["fetch_id", "date", "raw_keyword"]))
     cells = classify(cells.withColumn("term", last_token(F.col("raw_keyword"))), taxonomy)
     reqs = cells.groupBy("company", "geo", "fetch_id").agg(
@@ -142,23 +143,27 @@ def interest_rescaled_series(unpivoted: DataFrame, taxonomy: DataFrame) -> DataF
         F.coalesce(F.min(F.when(F.col("category") != "?", F.col("category"))), F.lit("?")).alias("family"))
     chain = Window.partitionBy("company", "geo", "family").orderBy("first_day", "fetched_at", "fetch_id")
     reqs = reqs.withColumn("prev_id", F.lag("fetch_id").over(chain))
-    cur = cells.join(reqs.select("fetch_id", "prev_id"), "fetch_id").where(F.col("prev_id").isNotNull())
-    prev = cells.select(F.col("fetch_id").alias("prev_id"), "company", "geo", "date", "raw_keyword",
+    whole = cells.where(~F.col("is_partial"))
+    cur = whole.join(reqs.select("fetch_id", "prev_id"), "fetch_id").where(F.col("prev_id").isNotNull())
+    prev = whole.select(F.col("fetch_id").alias("prev_id"), "company", "geo", "date", "raw_keyword",
                         F.col("value").alias("prev_value"))
     overlap = cur.join(prev, ["prev_id", "company", "geo", "date", "raw_keyword"]).groupBy("fetch_id").agg(
         F.sum("value").alias("cur_sum"), F.sum("prev_value").alias("prev_sum"))
-    link = F.when((F.col("cur_sum") > 0) & (F.col("prev_sum") > 0),
-                  F.col("prev_sum") / F.col("cur_sum")).otherwise(F.lit(1.0))
-    factors = reqs.join(overlap, "fetch_id", "left").withColumn("factor", link)
+    linked = (F.col("cur_sum") > 0) & (F.col("prev_sum") > 0)
+    factors = reqs.join(overlap, "fetch_id", "left").withColumn(
+        "factor", F.when(linked, F.col("prev_sum") / F.col("cur_sum")))
     running = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scales = factors.withColumn("scale", F.exp(F.sum(F.log(F.col("factor"))).over(running))).select(
-        "fetch_id", "family", "scale")
+    segments = factors.withColumn("segment", F.count_if(F.col("factor").isNull()).over(running))
+    in_segment = Window.partitionBy("company", "geo", "family", "segment").orderBy(
+        "first_day", "fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scales = segments.select("fetch_id", "family", "segment", F.exp(
+        F.sum(F.coalesce(F.log("factor"), F.lit(0.0))).over(in_segment)).alias("scale"))
     scaled = cells.join(scales, "fetch_id").withColumn("rescaled", F.col("value") * F.col("scale"))
-    series = scaled.groupBy("company", "geo", "family", "raw_keyword", "date").agg(
+    series = scaled.groupBy("company", "geo", "family", "segment", "raw_keyword", "date").agg(
         F.avg("rescaled").alias("level"), F.count(F.lit(1)).alias("n_requests"),
         F.first("term").alias("term"), F.first("lang").alias("lang"),
         F.first("category").alias("category"), F.first("concept").alias("concept"))
-    peak = F.max("level").over(Window.partitionBy("company", "geo", "family"))
+    peak = F.max("level").over(Window.partitionBy("company", "geo", "family", "segment"))
     out = series.withColumn("value", F.when(peak > 0, F.col("level") * 100 / peak).otherwise(F.lit(0.0)))
-    return out.select("company", "geo", "raw_keyword", "date", "value", "n_requests", "family", "term", "lang",
-                      "category", "concept")
+    return out.select("company", "geo", "raw_keyword", "date", "segment", "value", "n_requests", "family", "term",
+                      "lang", "category", "concept")

@@ -80,13 +80,16 @@ def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFra
         F.sha2(F.col("body"), 256).alias("body_hash"), F.length("body").alias("body_len"))
 
 
-def flatten_review_pages(pages: DataFrame) -> DataFrame:
-    """One row per review element of every good page; repeats and retried pages all count."""
+def flatten_review_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per review element of every good page; repeats and retried pages all count.
+
+    ``keep`` names further columns of the pages that each of their reviews carries.
+    """
     # Bad pages have no list. Dropping them after the explode parses each body once.
-    listed = parse_pages(pages).select("fetch_id", "company", F.col("language").alias("page_language"),
+    listed = parse_pages(pages).select("fetch_id", "company", F.col("language").alias("page_language"), *keep,
                                        F.explode_outer("reviews").alias("r"))
     return listed.where("r is not null").select(
-        "fetch_id", "company", "page_language",
+        "fetch_id", "company", "page_language", *keep,
         F.col("r.recommendationid").try_cast("long").alias("recommendation_id"),
         F.col("r.timestamp_created").alias("timestamp_created"),
         F.col("r.voted_up").alias("voted_up"),
