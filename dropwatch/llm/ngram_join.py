@@ -144,9 +144,19 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def _packed(value: np.ndarray) -> bytes:
+    """Shingle hashes in six bytes each, which hold all of their bits."""
+    return value.view("u1").reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    value = np.zeros((len(data) // 6, 8), "u1")
+    value[:, :6] = np.frombuffer(data, "u1").reshape(-1, 6)
+    return value.view("u8").ravel()
+
+
 def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of nodes whose whole sets are similar."""
-    pairs = stage(pairs, "candidate-pairs")
+    """Those of the written ``pairs`` of nodes whose whole sets are similar."""
     wanted = send_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
 
     def whole(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
@@ -154,10 +164,10 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         _, begin, size, node = _nodes(row, value)
         one = np.unique(node, return_index=True)[1]
         one = one[among(wanted.value, node[one])]
-        return {"node": signed(node[one]), "shingles": pa.array([value[b : b + n].tobytes() for b, n in zip(begin[one], size[one])], pa.binary())}
+        return {"node": signed(node[one]), "shingles": pa.array([_packed(value[b : b + n]) for b, n in zip(begin[one], size[one])], pa.binary())}
 
     sets = map_blocks(docs, whole, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    sets = stage(sets, "shingle-sets")
+    # Both joins read the same shuffle of the sets.
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -166,7 +176,7 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             kept = []
             for i in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(k)[i].as_buffer(), "u8") for k in (2, 3))
+                a, b = (_unpacked(batch.column(k)[i].as_buffer()) for k in (2, 3))
                 overlap = len(np.intersect1d(a, b, assume_unique=True))
                 kept.append(7 * overlap >= 3 * (len(a) + len(b)))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
@@ -182,18 +192,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     hubs = found.groupBy("key").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("nodes"))
     hubs = stage(hubs.where("nodes > 1").select("key", "hub.*"), "shingle-hubs")
     pairs = found.alias("x").join(hubs.alias("y"), "key").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
-    links = linked(plain, _pairs(pairs))
+    tried = stage(_pairs(pairs), "candidate-pairs")
+    links = linked(plain, tried)
     roots = components(links)
 
     # Columns that still hold several components: those outside the hub's are compared with all others.
-    placed = found.join(hubs.select("key"), "key", "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = found.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stage(placed, "shingle-components")
     several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     main = stage(several.join(hubs, "key").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("main")), "shingle-main")
     odd = stage(placed.join(main, "key").where("root != main"), "shingle-outsiders")
     once = (F.col("y.root") == F.col("x.main")) | (F.col("x.node") < F.col("y.node"))
     rest = odd.alias("x").join(placed.alias("y"), "key").where((F.col("x.root") != F.col("y.root")) & once & _may_link("x", "y"))
-    more = linked(plain, _pairs(rest).join(_pairs(pairs), ["a", "b"], "left_anti"))
+    more = linked(plain, stage(_pairs(rest).join(tried, ["a", "b"], "left_anti"), "candidate-pairs"))
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
