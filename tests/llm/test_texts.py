@@ -236,6 +236,24 @@ def test_language_model_tells_prose_from_shuffled_words(spark):
     assert (scored[999].n_words, scored[999].log_prob) == (0, 0.0)
 
 
+def test_language_model_tells_words_of_one_class_apart(spark):
+    """Made-up words: all end alike, so that only their counts differ."""
+    names = [f"{a}{b}ing" for a in "bcdfghklmn" for b in "aeiouy"]
+    corpus = [(i, f"so {name} so") for i, name in enumerate(names) for _ in range(3 if i % 2 else 9)] + [(99, "so zzing so")]
+    docs = spark.createDataFrame(corpus, "doc_id long, text string").repartition(3)
+    model = masked_lm.train(docs)
+    assert {r.n for r in model.vocabulary.collect()} == {1, 3, 9, 2 * len(corpus)} and model.vocabulary.count() == len(names) + 2
+    # The last names have no class of their own.
+    held = set(model.frequent.tolist())
+    assert len(held) == masked_lm.FREQUENT
+    tried = spark.createDataFrame([(3, "so qqqing so"), (1, "so zzing so"), *((10 + i, f"so {n} so") for i, n in enumerate(names))], docs.schema)
+    for common in (masked_lm.COMMON, 40, 0):
+        got = {r.id: r.log_prob for r in masked_lm.score(tried, model, common=common).collect()}
+        assert got[3] == pytest.approx(got[1])
+        shared = [got[11 + i] - got[3] for i in range(0, len(names), 2)]
+        assert sum(x == pytest.approx(np.log(3)) for x in shared) == len(names) + 1 - masked_lm.FREQUENT
+
+
 def test_empty_tables(spark, docs, vocabulary):
     none = docs.where(F.lit(False))
     pages = spark.createDataFrame([], "page_id long, url string, html string")
