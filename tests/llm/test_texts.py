@@ -223,6 +223,52 @@ def test_licenses(spark):
     assert got == {1: ("MIT", "own"), 2: ("MIT", "inherited"), 3: ("Apache-2.0", "own"), 4: (None, "none"), 5: (None, "none"), 6: (None, "none")}
 
 
+def test_licenses_over_tags_and_line_ends(spark):
+    """Made-up files with the usual wording of licences."""
+    header = """/*
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU {1}General Public License as published by
+ * the Free Software Foundation{2} either version {3} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}"""
+    conditions = """Copyright (c) 2020, Somebody
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
+    third = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    cases = [
+        ("a/x", '<p>Licensed under the <a href="/mit">MIT License</a></p>', "MIT"),
+        ("a/y", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met", "BSD-3-Clause"),
+        ("a/3.c", header.format(":", "", ",", 3), "GPL-3.0"), ("a/2.c", header.format(";", "", ";", 2), "GPL-2.0"),
+        ("a/l.c", header.format(":", "Lesser ", ",", 3), "LGPL-3.0"),
+        ("a/n", "This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("b/LICENSE", conditions.format(""), "BSD-2-Clause"), ("b/c/main.c", "int x;", "BSD-2-Clause"),
+        ("d/LICENSE", conditions.format(third), "BSD-3-Clause"), ("a/z", "<p>Licensed</p><p>under the rule of the MIT</p>", None),
+        ("e/COPYING", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+         "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software", "MIT"),
+    ]
+    rows = [(i, f"https://h/{path}", html) for i, (path, html, _) in enumerate(cases)]
+    got = {r.id: r.license for r in license_scan.scan(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: name for i, (_, _, name) in enumerate(cases)}
+
+
 def test_language_model_tells_prose_from_shuffled_words(spark):
     rng = random.Random(5)
     order = ["the", "old", "river", "runs", "to", "a", "stone", "house", "and", "sleeps"]
