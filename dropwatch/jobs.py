@@ -527,9 +527,11 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def fit_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold base and meta scores of the training rows behind the stacked model."""
-    return model_bundle_io.load_bundle(spark, ensure_bundle(spark, data_dir)).oof
+def fit_stacking(spark: SparkSession, data_dir: str, params: stacking.StackParams | None = None) -> DataFrame:
+    """Fit the stacked model to the current tables: out-of-fold base and meta scores of its training rows."""
+    companies = entity_holdout(spark, data_dir).where(F.col("role") == "train")
+    rows = training.labelled_rows(spark, feature_history_backfill(spark, data_dir), companies)
+    return stacking.fit_stacking(training.weighted(rows), params=params)[1]
 
 
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """Training, bundle round trip and scoring on the smallest tables, with small ensembles."""
 
+import os
+import shutil
+
 import pytest
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropwatch import jobs
@@ -43,3 +48,21 @@ def test_missing_bundle_and_missing_feature_fail(spark, small_dir, bundle_dir, t
     rows = spark.createDataFrame([("C", None)], "company string, date date")
     with pytest.raises(ValueError):
         scoring.predict(rows, b)
+
+
+def test_stacking_fits_the_current_tables(spark, small_dir, tmp_path):
+    params = StackParams(gbt_iter=2, gbt_depth=2, rf_trees=2, rf_depth=2)
+    folder = str(tmp_path / "tables")
+    os.mkdir(folder)
+    for name in os.listdir(small_dir):
+        if name != "price_bars.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{folder}/{name}")
+    late = jobs.entity_holdout(spark, small_dir).where("role = 'train'").agg(F.min("company")).first()[0]
+    ticker = spark.read.parquet(f"{small_dir}/publishers.parquet").where(F.col("company") == late).first()["ticker"]
+    bars = pq.read_table(f"{small_dir}/price_bars.parquet")
+    pq.write_table(bars.filter(pc.not_equal(pc.utf8_upper(pc.utf8_trim_whitespace(bars["ticker"])), ticker.strip().upper())), f"{folder}/price_bars.parquet")
+    jobs.train_risk_model(spark, folder, params=params)
+    shutil.copyfile(f"{small_dir}/price_bars.parquet", f"{folder}/price_bars.parquet")
+    scored = jobs.fit_stacking(spark, folder, params)
+    assert scored.where(F.col("company") == late).count() > 0
+    assert scored.where("oof_score is null or oof_score not between 0 and 1").count() == 0
