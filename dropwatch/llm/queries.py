@@ -15,6 +15,7 @@ from dropwatch.llm import (
     chunked_bpe,
     exact_dedup,
     license_scan,
+    main_text,
     masked_lm,
     ngram_join,
     packing,
@@ -104,3 +105,9 @@ def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document by a masked language model that is trained on all documents."""
     docs = table(spark, data_dir, "documents")
     return masked_lm.score(docs, masked_lm.train(docs)).withColumnRenamed("id", "doc_id")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract(table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
