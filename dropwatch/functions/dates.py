@@ -17,6 +17,9 @@ LAUNCH_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "MMMM d, yyyy", "d MMM yyyy",
 PATCH_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy",
                       "MMMM d yyyy", "MMM d, yyyy", "MMM d yyyy")
 
+# What all of these look like: the formats alone would also take days of three digits.
+DATE_SHAPE = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2} [A-Za-z]+ \d{4}|[A-Za-z]+ \d{1,2},? \d{4})$"
+
 # Times of day on patch rows.
 PATCH_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
 
@@ -36,7 +39,7 @@ def parse_dates(text: Column, formats=PATCH_DATE_FORMATS) -> Column:
     Month names match in any case; impossible dates give null.
     """
     trimmed = strip_ws(text)
-    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats])
+    return F.when(trimmed.rlike(DATE_SHAPE), F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats]))
 
 
 def parse_launch_date(text: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 EXPORT_FIELDS = (("Date", "date_text"), ("Day", "day"), ("Time", "time_text"),
                  ("Patch_Title", "title"), ("Build_ID", "build_text"), ("Patch_Link", "link"))
 
-# One CSV field with the comma before it: quoted (doubled quotes inside) or bare.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field with the comma before it: quoted (doubled quotes inside) or bare (quotes are text).
+CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def csv_value(raw: Column) -> Column:

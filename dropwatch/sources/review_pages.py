@@ -1,8 +1,9 @@
-"""Landed review pages: JSON bodies parsed with declared schemas, flattened to reviews.
+"""Landed review pages: JSON bodies flattened to reviews.
 
 A page is good when its status is 200 and its body parses as a JSON object with a
-``reviews`` array. Bodies are parsed JVM-side by ``from_json``; a body that does not
-parse lands in the corrupt-record column, which is how bad pages are told apart.
+``reviews`` array. Bodies are parsed once, into Spark's variant type, which takes any JSON.
+The declared fields are then read from each element by itself, so an odd value, or an
+element that isn't a review at all, gives nulls and costs no other review.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_body"
-
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("company", T.StringType()),
     T.StructField("app_id", T.StringType()), T.StructField("language", T.StringType()),
@@ -38,45 +37,34 @@ FULL_REVIEW = T.StructType([
 ])
 
 
-def body_schema(review: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField("reviews", T.ArrayType(review)),
-                         T.StructField(CORRUPT, T.StringType())])
-
-
-def _as_text(kind: T.DataType) -> T.DataType:
-    """The same structure with every value as text, so that one odd value doesn't spoil its page."""
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind])
-    return T.StringType()
-
-
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """``value`` with its declared types; what doesn't fit becomes null, and a fraction is cut off."""
+def _read(value: Column, kind: T.DataType, path: str = "$") -> Column:
+    """What ``value`` holds at ``path``, with its declared types; what doesn't fit is null, and a fraction is cut off."""
     if isinstance(kind, T.StructType):
-        fields = F.struct(*[_typed(value.getField(f.name), f.dataType).alias(f.name) for f in kind])
-        return F.when(value.isNotNull(), fields)
+        return F.struct(*[_read(value, f.dataType, f"{path}.{f.name}").alias(f.name) for f in kind])
+    found = F.try_variant_get(value, path, kind.simpleString())
     if isinstance(kind, T.LongType):
-        return F.coalesce(value.try_cast("long"), value.try_cast("double").try_cast("long"))
-    return value.try_cast(kind)
+        return F.coalesce(found, F.try_variant_get(value, path, "double").try_cast("long"))  # a fraction given as text
+    return found
 
 
 def parse_pages(pages: DataFrame, review: T.StructType = VOTE_REVIEW) -> DataFrame:
-    """Add ``reviews`` (null unless the page is good), ``good``, ``bad_reason``, and the body's
+    """Add ``reviews`` (null unless the page is good), their number ``n_reviews``, ``good``, ``bad_reason``, and the body's
     SHA-256 and length (pruned away by the optimizer where unused).
 
     Reasons for bad pages: 'status' (not 200), 'unparsable' (not a JSON object),
     'no_reviews' (no ``reviews`` array).
     """
-    doc = F.from_json(F.col("body"), body_schema(_as_text(review)), {"columnNameOfCorruptRecord": CORRUPT})
-    parsed = pages.withColumn("_doc", doc)
-    reason = (F.when(F.col("http_status") != 200, F.lit("status"))
-              .when(F.col("http_status").isNull(), F.lit("status"))
-              .when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull(), F.lit("unparsable"))
-              .when(F.col("_doc.reviews").isNull(), F.lit("no_reviews")))
+    doc = F.try_parse_json(F.col("body"))
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    parsed = pages.withColumn("_listed", F.when(ok, F.try_variant_get(doc, "$.reviews", "array<variant>")))
+    good = F.col("_listed").isNotNull()
+    # Only bad pages are looked at once more, for the reason.
+    reason = (F.when(good, None).when(~ok, "status")
+              .when(F.try_variant_get(doc, "$", "map<string,variant>").isNull(), "unparsable").otherwise("no_reviews"))
     return parsed.select(
         *[c for c in pages.columns if c != "body"],
-        F.when(reason.isNull(), F.transform("_doc.reviews", lambda r: _typed(r, review))).alias("reviews"),
-        reason.isNull().alias("good"), reason.alias("bad_reason"),
+        F.transform("_listed", lambda r: _read(r, review)).alias("reviews"),
+        F.size("_listed").alias("n_reviews"), good.alias("good"), reason.alias("bad_reason"),
         F.sha2(F.col("body"), 256).alias("body_hash"), F.length("body").alias("body_len"))
 
 
