@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dropwatch.settings import DROP_FRACTION, HORIZON_ROWS, VOLATILITY_ROWS
 
@@ -86,18 +86,25 @@ def ewma_by_company(df: DataFrame, columns: dict[str, tuple[str, int]], key: str
                     order: str = "date") -> DataFrame:
     """Add recursive moving averages over each company's full history.
 
-    ``columns`` maps an output name to (input column, span). The recurrence has no
-    closed window form, so each company's ordered series goes through one Arrow batch
-    in ``applyInPandas`` (pandas' ``ewm(adjust=False)``). A group is one company's
-    weekday series, bounded by the calendar, not by the data volume.
-    """
-    fields = list(df.schema.fields) + [T.StructField(name, T.DoubleType()) for name in columns]
-    schema = T.StructType(fields)
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        for name, (src, span) in columns.items():
-            pdf[name] = pdf[src].astype("float64").ewm(span=span, adjust=False).mean()
-        return pdf
+    ``columns`` maps an output name to (input column, span of at least 2). Nulls must be filled first.
 
-    return df.groupBy(key).applyInPandas(apply, schema)
+    A series is cut into blocks. Within one, the average is a running sum of values weighted by powers of
+    ``d = 1 - a``, which stay small enough for a double. What came before fades to less than a double can
+    hold over a block, so all that a block needs of the past is where the one before it ended. Every
+    window shares the exchange on ``key``, and the work grows with the rows alone.
+    """
+    fade = {name: 1 - 2.0 / (span + 1) for name, (_, span) in columns.items()}
+    block = math.ceil(45 / -math.log(max(fade.values())))
+    w = series_window(key, order)
+    place = df.withColumn("_n", F.row_number().over(w) - 1)
+    place = place.withColumn("_block", F.floor(F.col("_n") / block)).withColumn("_at", F.col("_n") % block)
+    running = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    for name, (source, _) in columns.items():
+        d, x = fade[name], F.col(source).cast("double")
+        share = F.when(F.col("_n") == 0, x).otherwise(x * (1 - d))
+        place = place.withColumn(name, F.sum(share * F.pow(F.lit(d), -F.col("_at"))).over(running) * F.pow(F.lit(d), "_at"))
+    for name, d in fade.items():
+        end = F.last(F.when(F.col("_at") == block - 1, F.col(name)), ignorenulls=True).over(before)
+        place = place.withColumn(name, F.col(name) + F.coalesce(end * F.pow(F.lit(d), F.col("_at") + 1), F.lit(0.0)))
+    return place.drop("_n", "_block", "_at")

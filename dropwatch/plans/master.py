@@ -116,8 +116,7 @@ def derived_features(master: DataFrame, bounded: bool = True) -> DataFrame:
     """The seven model features over each company's rows in date order.
 
     With ``bounded`` (one run's trimmed window, a few dozen rows per company) the moving
-    averages fold JVM-side; over full histories they run per company in
-    ``applyInPandas``.
+    averages fold a list of values; over full histories they run in blocks.
     """
     w = series_window()
     base = master.withColumn("log_volume", F.log1p(F.col("volume").cast("double"))).withColumn(
