@@ -14,9 +14,10 @@ from dropwatch.functions.dates import as_date
 from dropwatch.operators import calendar, complaints, crisis, drawdown, entities, event_windows, patches, reviews, timeseries, trends
 from dropwatch.plans import backfill, finance, master
 from dropwatch.model import bundle as model_bundle_io
-from dropwatch.model import holdout, metrics, scoring, stacking, training
+from dropwatch.model import backtest, holdout, metrics, scoring, stacking, training
 from dropwatch.session import state_root
 from dropwatch.settings import DEFAULT_AS_OF, LOOKBACK_DAYS, MIN_PLAYTIME_MINUTES, REVIEW_LANGUAGES, WARMUP_DAYS
+from dropwatch.sinks.tables import materialise
 from dropwatch.sources import interest, patch_exports, patch_pages, prices, review_pages
 from dropwatch.sources.tables import Tables
 
@@ -64,8 +65,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The finance table of the run at ``as_of``."""
-    made = finance.finance_features(ingest_price_bars(spark, data_dir), as_of)
-    return made.select("company", "date", "close", "volume", "window_start", "daily_return", "volatility_7d")
+    return finance.finance_features(ingest_price_bars(spark, data_dir), as_of)
 
 
 def forward_drop_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def validate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     tickers = t.price_bars.select("ticker").distinct()
     parsed = review_pages.parse_pages(t.review_pages)
-    reviewed = parsed.where(F.col("good") & (F.size("reviews") > 0)).select("company").distinct()
+    reviewed = parsed.where("n_reviews > 0").select("company").distinct()
     interest = t.interest_responses.select("company").distinct()
     return entities.validate_entities(t.publishers, tickers, reviewed, interest)
 
@@ -381,14 +381,27 @@ class MasterInputs:
         self.basis = _basis(spark, data_dir)
         self.rejected = rejected_companies(spark, data_dir)
 
-    def master(self, as_of) -> DataFrame:
+    def materialised(self) -> MasterInputs:
+        """Write the inputs that take a parse or a join, for jobs that make many runs of them."""
+        for name in ("bars", "local_dates", "hotfixes", "votes", "values"):
+            setattr(self, name, materialise(getattr(self, name), name.replace("_", "-")))
+        return self
+
+    def stages(self, as_of) -> dict[str, DataFrame]:
+        """The finance, sentiment and trend tables of the run at as_of."""
         targets = event_windows.target_dates(event_windows.launch_window(self.launch, as_of),
                                              event_windows.patch_window(self.local_dates, as_of))
-        sentiment = reviews.review_sentiment(self.votes, targets, as_of)
-        trend = trends.trend_summary(self.values, self.publishers, self.taxonomy, as_of)
-        signals = master.run_signals(sentiment, trend, self.hotfixes)
-        return master.master_dataset(finance.finance_features(self.bars, as_of), signals, self.basis,
-                                     self.publishers, self.rejected)
+        return {"finance": finance.finance_features(self.bars, as_of),
+                "sentiment": reviews.review_sentiment(self.votes, targets, as_of),
+                "trend": trends.trend_summary(self.values, self.publishers, self.taxonomy, as_of)}
+
+    def merged(self, stages: dict[str, DataFrame]) -> DataFrame:
+        """The master table made of one run's stages."""
+        signals = master.run_signals(stages["sentiment"], stages["trend"], self.hotfixes)
+        return master.master_dataset(stages["finance"], signals, self.basis, self.publishers, self.rejected)
+
+    def master(self, as_of) -> DataFrame:
+        return self.merged(self.stages(as_of))
 
 
 def master_dataset(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -530,10 +543,15 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
 def fit_stacking(spark: SparkSession, data_dir: str, params: stacking.StackParams | None = None) -> DataFrame:
     """Fit the stacked model to the current tables: out-of-fold base and meta scores of its training rows."""
     companies = entity_holdout(spark, data_dir).where(F.col("role") == "train")
-    rows = training.labelled_rows(spark, feature_history_backfill(spark, data_dir), companies)
+    rows = training.labelled_rows(feature_history_backfill(spark, data_dir), companies)
     return stacking.fit_stacking(training.weighted(rows), params=params)[1]
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, year: int = 2025, params: stacking.StackParams | None = None) -> DataFrame:
+    """Warnings of each quarter of ``year`` by a model that was trained on earlier rows alone."""
+    return backtest.walk_forward(spark, feature_history_backfill(spark, data_dir), year, params=params)
+
+
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved bundle back and list what it holds: features, threshold, metrics, stages."""
     b = model_bundle_io.load_bundle(spark, ensure_bundle(spark, data_dir))
@@ -562,6 +580,20 @@ def predict_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, bundle
 
 # ---------------------------------------------------------------- runs with side effects
 
+def publish_stage_files(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the finance, sentiment, trend and master tables as one CSV file per company; report what each file holds.
+
+    Without ``out_dir`` a fresh folder under the shared state root is used. A rerun replaces the files.
+    """
+    from dropwatch.session import new_state_dir
+    from dropwatch.sinks.stage_files import publish
+    out_dir = out_dir or new_state_dir(spark, "stage-files")
+    inputs = MasterInputs(spark, data_dir)
+    stages = {name: materialise(table, f"{name}-stage") for name, table in inputs.stages(as_of).items()}
+    report = [publish(table, name, out_dir) for name, table in {**stages, "master": inputs.merged(stages)}.items()]
+    return report[0].unionByName(report[1]).unionByName(report[2]).unionByName(report[3])
+
+
 def daily_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
                       bundle_dir: str | None = None) -> DataFrame:
     """Run every stage for as_of, writing each stage's table; resumes when ``out_dir`` holds an earlier run.
@@ -573,6 +605,18 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     return run(spark, data_dir, out_dir or new_state_dir(spark, "refresh"), as_of, bundle_dir)
 
 
+def risk_outcome_review(spark: SparkSession, data_dir: str, bundle_dir: str | None = None, snapshot_dir: str | None = None,
+                        year: int = 2025) -> DataFrame:
+    """Verdicts on the month-end snapshots of ``year`` and what the shares did in the next three weekdays.
+
+    Without ``bundle_dir`` the data folder's default store is used, trained on first use.
+    """
+    from dropwatch.plans.history import month_ends
+    from dropwatch.plans.snapshots import risk_outcome_review as run
+    from dropwatch.session import new_state_dir
+    return run(spark, data_dir, bundle_dir or ensure_bundle(spark, data_dir), snapshot_dir or new_state_dir(spark, "snapshots"), month_ends(year))
+
+
 def upsert_master_table(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                         year: int = 2025) -> DataFrame:
     """The persistent master table after merging the month-end runs of ``year``."""

@@ -30,10 +30,9 @@ def finance_features(bars: DataFrame, as_of, lookback: int = LOOKBACK_DAYS,
     with_ret = cal.withColumn("daily_return", daily_return(F.col("close"), w))
     with_vol = with_ret.withColumn("volatility_7d", rolling_volatility(F.col("daily_return"), w=w))
     return with_vol.where(F.col("date") >= window_start).select(
-        "date",
+        "company", "date",
         F.coalesce("close", F.lit(0.0)).alias("close"),
         F.coalesce("volume", F.lit(0).cast("long")).alias("volume"),
-        "company",
         window_start.alias("window_start"),
         F.coalesce("daily_return", F.lit(0.0)).alias("daily_return"),
         F.coalesce("volatility_7d", F.lit(0.0)).alias("volatility_7d"))

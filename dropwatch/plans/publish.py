@@ -1,8 +1,7 @@
-"""Publishing stage tables to shared folders, with the counts each stage reports.
+"""Publishing ingested tables to shared folders, with the counts each ingest reports.
 
-These writers keep one current table per stage: per-company tables overwrite only
-the companies present, keyed tables are merged by key (so a rerun adds nothing),
-and each call returns the counts the stage reports.
+These writers keep one current table per source: keyed tables are merged by key (so a
+rerun adds nothing), and each call returns the counts the ingest reports.
 """
 
 from __future__ import annotations
@@ -15,31 +14,6 @@ from dropwatch.sources.prices import ingest_price_bars
 from dropwatch.sources.review_pages import quarantine
 
 
-def write_per_company(df: DataFrame, path: str, fmt: str = "parquet", sort: list[str] | None = None) -> dict:
-    """Overwrite the company partitions present in ``df`` and leave the others."""
-    out = df.repartition("company")
-    if sort:
-        out = out.sortWithinPartitions(*sort)
-    return write_counted(out, path, ["company"], dynamic=True, fmt=fmt)
-
-
-def write_finance(df: DataFrame, path: str) -> dict:
-    return write_per_company(df, path)
-
-
-def write_sentiment(df: DataFrame, path: str) -> dict:
-    return write_per_company(df, path)
-
-
-def write_trend(df: DataFrame, path: str) -> dict:
-    """The trend table per company, rows sorted by game, event, category, keyword, lang, date."""
-    return write_per_company(df, path, sort=["game", "event", "category", "keyword", "lang", "date"])
-
-
-def write_master(df: DataFrame, path: str) -> dict:
-    return write_per_company(df, path)
-
-
 def write_bars(raw_bars: DataFrame, publishers: DataFrame, path: str) -> dict:
     """Clean bars partitioned by trade month, with counts of dropped repeats and NaN prices."""
     tickers = publishers.where(F.col("ticker").isNotNull()).select("ticker")

@@ -10,9 +10,10 @@ run. A half-written run folder is never referenced by a marker.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,7 +91,9 @@ class _Run:
         elif not bundle_exists(self.spark, path):
             raise FileNotFoundError(f"no model bundle at {path}; earlier stages are written")
         bundle = load_bundle(self.spark, path)
-        rows = master.derived_features(self.out("master_dataset").select(*master.MASTER_COLUMNS))
+        # The index is measured on the basis that the model was trained with, as everywhere else.
+        written = self.out("master_dataset").select(*master.MASTER_COLUMNS).drop("crisis_index", "crisis_index_scaled")
+        rows = master.derived_features(crisis.apply_crisis_index(written, bundle.basis))
         latest = master.latest_row(rows)
         overridden = master.override_hotfix_count(latest, self.t.hotfix_overrides).select("company", "hotfix_count")
         return scoring.predict(latest.drop("hotfix_count").join(overridden, "company"), bundle)
@@ -122,6 +125,11 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def read_marked(spark: SparkSession, done: Row) -> DataFrame:
+    """The table that a marker names. An empty one has no file to take its columns from."""
+    return spark.read.schema(T.StructType.fromJson(json.loads(done["columns"]))).parquet(done["location"])
+
+
 def daily_refresh_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF,
                       bundle_dir: str | None = None, stop_after: str | None = None) -> DataFrame:
     """Run (or resume) every stage for ``as_of``; one status row per stage.
@@ -135,7 +143,7 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=DE
     for name, parts in STAGES:
         done = markers.find(name, day)
         if done is not None:
-            run.written[name] = spark.read.parquet(done["location"])
+            run.written[name] = read_marked(spark, done)
             status.append((name, day, int(done["rows"]), "skipped"))
         else:
             df = getattr(run, name)()
@@ -144,7 +152,7 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=DE
                     df = df.withColumn(part, F.date_format(F.col(src), "yyyy-MM"))
             location = f"{out_dir.rstrip('/')}/{name}/as_of={day.isoformat()}/run={uuid.uuid4().hex[:12]}"
             counts = write_counted(df, location, parts)
-            markers.record(name, day, counts["rows"], location)
+            markers.record(name, day, counts["rows"], location, df.schema)
             run.written[name] = spark.read.schema(df.schema).parquet(location)
             status.append((name, day, int(counts["rows"]), "done"))
         if stop_after == name:
@@ -157,4 +165,4 @@ def read_stage(spark: SparkSession, out_dir: str, stage: str, as_of=DEFAULT_AS_O
     done = RunMarkers(spark, out_dir).find(stage, _as_date(as_of))
     if done is None:
         raise FileNotFoundError(f"stage {stage} has not finished for {as_of}")
-    return spark.read.parquet(done["location"])
+    return read_marked(spark, done)

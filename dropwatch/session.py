@@ -46,11 +46,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none, a folder inside the session's warehouse location is
-    used, which a cluster also places on shared storage.
+    A local session that names none uses a folder inside its warehouse. On a cluster that
+    folder may lie on one machine alone, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/dropwatch-state"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -17,19 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropwatch.session import new_state_dir
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()), T.StructField("tag", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("committed_at", T.TimestampType()),
 ])
 
 
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared state and read it back: what follows doesn't compute it again."""
+    path = new_state_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False,
                   fmt: str = "parquet") -> dict:
     """Write ``df`` and return the number of rows written.
 
     A table written as a whole is counted from its files, where Parquet's footers have the answer.
-    ``dynamic`` overwrites only the partitions present in ``df``, so there only ``df``'s rows count.
+    ``dynamic`` overwrites only the partitions present in ``df``, so there the rows are written
+    apart first and counted there.
     """
+    if dynamic:
+        df = materialise(df, "counted-rows")
     writer = df.write.mode("overwrite").format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -114,12 +126,12 @@ class KeyedTable:
 
 
 class RunMarkers:
-    """Completion markers of pipeline stages: (stage, as_of, rows, location), append-only."""
+    """Completion markers of pipeline stages: (stage, as_of, rows, location, columns), append-only."""
 
     SCHEMA = T.StructType([
         T.StructField("stage", T.StringType()), T.StructField("as_of", T.DateType()),
         T.StructField("rows", T.LongType()), T.StructField("location", T.StringType()),
-        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()), T.StructField("columns", T.StringType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str):
@@ -133,9 +145,9 @@ class RunMarkers:
         return m.where((F.col("stage") == stage) & (F.col("as_of") == F.lit(as_of))).orderBy(
             F.col("finished_at").desc()).first()
 
-    def record(self, stage: str, as_of: dt.date, rows: int, location: str) -> None:
+    def record(self, stage: str, as_of: dt.date, rows: int, location: str, schema: T.StructType) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(stage, as_of, int(rows), location, now)], self.SCHEMA).coalesce(1).write.mode(
+        self.spark.createDataFrame([(stage, as_of, int(rows), location, now, schema.json())], self.SCHEMA).coalesce(1).write.mode(
             "append").parquet(self.path)
 
 

@@ -5,10 +5,11 @@ import time
 
 from pyspark.sql import types as T
 
-from dropwatch.plans.publish import write_bars, write_finance
 from dropwatch import jobs
+from dropwatch.plans.publish import write_bars
+from dropwatch.sinks.stage_files import STAGES, publish, write_exact
 from dropwatch.sinks.tables import write_counted
-from dropwatch.sources.files import scan_csv, scan_latest_snapshot
+from dropwatch.sources.files import read_exact, scan_csv, scan_latest_snapshot
 from dropwatch.sources.tables import read_table
 
 SCHEMA = T.StructType([T.StructField("company", T.StringType()), T.StructField("title", T.StringType()),
@@ -39,13 +40,50 @@ def test_latest_snapshot_is_the_newest_file(spark, tmp_path):
     assert [r["company"] for r in scan_latest_snapshot(spark, str(folder), SCHEMA).collect()] == ["New"]
 
 
-def test_per_company_publish_overwrites_only_present_companies(spark, small_dir, tmp_path):
-    path = str(tmp_path / "finance")
-    fin = jobs.finance_features(spark, small_dir)
-    total = write_finance(fin, path)["rows"]
-    one = fin.where("company = 'Aurelvane Interactive'")
-    write_finance(one, path)
-    assert spark.read.parquet(path).count() == total
+def test_a_snapshot_may_be_a_folder_of_part_files(spark, tmp_path):
+    for name, n in (("2025-01", 3), ("2025-02", 4)):
+        rows = spark.createDataFrame([(name, None, i) for i in range(n)], SCHEMA).repartition(2)
+        write_exact(rows, str(tmp_path / "snaps" / name))
+        time.sleep(0.05)
+        got = scan_latest_snapshot(spark, str(tmp_path / "snaps"), SCHEMA, exact=True).collect()
+        assert sorted(map(tuple, got)) == [(name, None, i) for i in range(n)]
+
+
+def test_exact_files_keep_every_text(spark, tmp_path):
+    # Texts made up for the test, which plain CSV files lose or change.
+    texts = [None, "", " ", "  a ", "\\N", "\\", "\\\\x", '"', '""', 'a,"b"', "a\r\nb", "a\nb\n", "a\rb", "é 게임 😀", "\t", 'x\\"', ",", "#c", "null"]
+    rows = spark.createDataFrame([(t, "t", i) for i, t in enumerate(texts)] + [("c", None, None)], SCHEMA)
+    write_exact(rows, str(tmp_path / "exact"))
+    assert sorted(map(repr, read_exact(spark, str(tmp_path / "exact"), SCHEMA).collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_stage_files_equal_their_jobs(spark, small_dir, tmp_path):
+    out = str(tmp_path / "files")
+    report = {(r.stage, r.company): r for r in jobs.publish_stage_files(spark, small_dir, out_dir=out).collect()}
+    for stage, job in (("finance", jobs.finance_features), ("trend", jobs.trend_summary), ("master", jobs.master_dataset)):
+        want = job(spark, small_dir)
+        files = read_exact(spark, f"{out}/{stage}", want.schema, "file")
+        assert sorted(map(repr, files.drop("file").collect())) == sorted(map(repr, want.collect()))
+        assert sum(r.n_rows for (s, _), r in report.items() if s == stage) == want.count()
+    for part in (tmp_path / "files" / "trend").glob("file=*"):
+        assert len(list(part.glob("*.csv"))) == 1
+        rows = read_exact(spark, str(part), jobs.trend_summary(spark, small_dir).schema).collect()
+        assert [r.date for r in rows if r.raw_keyword == rows[0].raw_keyword] == sorted(r.date for r in rows if r.raw_keyword == rows[0].raw_keyword)
+        keys = [tuple((r[c] is not None, r[c]) for c in STAGES["trend"][0]) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_companies_with_like_names_have_files_of_their_own(spark, tmp_path):
+    rows = [(c, f"2025-01-0{i + 1}", 1.0 + i) for i, c in enumerate(["A b", "a b", "A  b", "Ab ", "Äb", "게임"])]
+    bars = spark.createDataFrame(rows, "company string, day string, close double").selectExpr("company", "date(day) as date", "close")
+    out = str(tmp_path / "alike")
+    first = sorted(map(tuple, publish(bars, "finance", out).collect()))
+    assert [(r[1], r[2], r[5]) for r in first] == sorted((c, 1, x) for c, _, x in rows)
+    assert len({p.name.lower() for p in (tmp_path / "alike" / "finance").glob("file=*")}) == len(rows)
+    # A later run without some companies leaves their files and reports only its own.
+    again = publish(bars.where("company = 'A b'"), "finance", out).collect()
+    assert [tuple(r) for r in again] == [r for r in first if r[1] == "A b"]
+    assert len(list((tmp_path / "alike" / "finance").glob("file=*"))) == len(rows)
 
 
 def test_bar_publish_reports_repeats_and_nan(spark, data_root, tmp_path):

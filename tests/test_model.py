@@ -1,5 +1,6 @@
 """Training, bundle round trip and scoring on the smallest tables, with small ensembles."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropwatch import jobs
-from dropwatch.model import scoring
-from dropwatch.model.bundle import load_bundle
+from dropwatch.model import backtest, scoring
+from dropwatch.model.bundle import load_bundle, save_bundle
+from dropwatch.plans.snapshots import risk_outcome_review
 from dropwatch.model.stacking import StackParams
 
 
@@ -66,3 +68,61 @@ def test_stacking_fits_the_current_tables(spark, small_dir, tmp_path):
     scored = jobs.fit_stacking(spark, folder, params)
     assert scored.where(F.col("company") == late).count() > 0
     assert scored.where("oof_score is null or oof_score not between 0 and 1").count() == 0
+
+
+def test_a_stopped_training_run_leaves_the_old_bundle(spark, bundle_dir):
+    b = load_bundle(spark, bundle_dir)
+
+    class Stop(Exception):
+        pass
+
+    class Stopping:
+        """Stands in for the last table of a bundle, whose write fails."""
+
+        @property
+        def write(self):
+            raise Stop
+
+    with pytest.raises(Stop):
+        save_bundle(bundle_dir, b.stack, b.meta, b.basis, b.holdout, Stopping())
+    assert load_bundle(spark, bundle_dir).path == b.path
+    save_bundle(bundle_dir, b.stack, b.meta, b.basis, b.holdout, b.oof)
+    assert load_bundle(spark, bundle_dir).path != b.path
+    assert b.oof.count() > 0  # who still reads the old one keeps it
+
+
+def test_no_training_label_looks_into_the_quarter(spark):
+    start = dt.date(2025, 4, 1)
+    days = [d for d in (dt.date(2025, 3, 1) + dt.timedelta(i) for i in range(60)) if d.weekday() < 5]
+    rows = spark.createDataFrame([(d,) for d in days], "date date")
+    kept = {r.date for r in backtest.training_rows(rows, start).collect()}
+    assert kept == {d for i, d in enumerate(days[:-3]) if days[i + 3] < start}
+
+
+def test_walk_forward_laws(spark, small_dir):
+    history = jobs.feature_history_backfill(spark, small_dir)
+    got = backtest.walk_forward(spark, history, 2025, params=StackParams(gbt_iter=2, gbt_depth=2, rf_trees=2, rf_depth=2)).collect()
+    labelled = history.where("label is not null").toPandas()
+    assert [r.quarter_start for r in got] == [dt.date(2025, m, 1) for m in (1, 4, 7, 10)]
+    for r, end in zip(got, [*[r.quarter_start for r in got[1:]], dt.date(2026, 1, 1)]):
+        scored = labelled[(labelled.date >= r.quarter_start) & (labelled.date < end)]
+        assert (r.n_scored, r.n_drops) == (len(scored), (scored.label == 1).sum()) and 0 < r.n_train < len(labelled)
+        assert r.precision * r.n_warnings == pytest.approx(r.recall * r.n_drops)
+        assert all(0 <= x <= 1 for x in (r.threshold, r.precision, r.recall, r.pr_auc))
+
+
+def test_outcomes_of_written_snapshots(spark, small_dir, bundle_dir, tmp_path):
+    runs = [dt.date(2025, 11, 30), dt.date(2025, 12, 31)]
+    got = risk_outcome_review(spark, small_dir, bundle_dir, str(tmp_path / "snapshots"), runs).collect()
+    report = {r.company: r.drop_probability for r in jobs.predict_risk(spark, small_dir, bundle_dir=bundle_dir).collect()}
+    labels = {(r.company, r.date): r.label for r in jobs.forward_drop_label(spark, small_dir).collect()}
+    overridden = {r.company for r in jobs.override_hotfix_count(spark, small_dir).where("overridden").collect()}
+    for as_of in runs:
+        want = jobs.latest_row(spark, small_dir, as_of).select("company", "date").collect()
+        assert sorted((r.company, r.date) for r in got if r.as_of == as_of) == sorted(map(tuple, want))
+    for r in got:
+        if r.as_of == runs[1] and r.company not in overridden:
+            assert r.drop_probability == pytest.approx(report[r.company])
+        assert r.dropped == labels.get((r.company, r.date))
+        names = {("danger", 1): "hit", ("danger", 0): "false_alarm", ("safe", 1): "miss", ("safe", 0): "quiet"}
+        assert r.outcome == names.get((r.verdict, r.dropped))

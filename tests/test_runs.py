@@ -39,6 +39,18 @@ def test_refresh_resumes_after_a_stop(spark, small_dir, tmp_path):
         assert full[stage]["rows"] == getattr(jobs, stage)(spark, small_dir).count(), stage
 
 
+def test_refresh_resumes_after_an_empty_stage_and_scores_as_elsewhere(spark, small_dir, tmp_path):
+    out, day = str(tmp_path / "early"), "2023-06-30"  # before any review or search
+    first = {r["stage"]: r["rows"] for r in daily_refresh_run(spark, small_dir, out, day, stop_after="trend_summary").collect()}
+    assert first["review_sentiment"] == first["trend_summary"] == 0
+    again = {r["stage"]: r["status"] for r in daily_refresh_run(spark, small_dir, out, day, stop_after="master_dataset").collect()}
+    assert again["trend_summary"] == "skipped" and again["master_dataset"] == "done"
+    late = str(tmp_path / "late")
+    daily_refresh_run(spark, small_dir, late)
+    got = {r.company: r.drop_probability for r in read_stage(spark, late, "predict_risk").collect()}
+    assert got == pytest.approx({r.company: r.drop_probability for r in jobs.predict_risk(spark, small_dir).collect()})
+
+
 def test_refresh_fails_without_bundle_after_writing_earlier_stages(spark, small_dir, tmp_path):
     out = str(tmp_path / "refresh")
     with pytest.raises(FileNotFoundError):
