@@ -5,14 +5,16 @@ columns. Two bounds keep it small: similar sets differ by a third in size at mos
 shingles are put in one order, rare ones first, similar sets share one of their first quarter.
 
 1. Documents with equal sets form one node, so copies cost nothing further.
-2. Only shingles that several nodes hold in their first quarter give entries ``(shingle, node)``.
-3. In each shingle's column, every node is compared with one hub, the node with the fewest rare
-   shingles. That links most near copies without listing the pairs among them.
-4. Nodes of one column that are still unconnected are compared with each other, if the bounds on size
+2. Only shingles that several nodes hold in their first quarter give entries ``(shingle, node)``. Of columns
+   with the very same nodes, as those of a shared passage, the first one stays.
+3. In each column, every node is paired with one hub, the smallest node. That links most near copies
+   without listing the pairs among them.
+4. Nodes of one column that are still unconnected are paired with each other, if the bounds on size
    and place leave them a chance. So no link between components is missed.
 
-A comparison counts the overlap of the two whole sets. Shingles are compared by 45 bits of hash: at a
-few hundred shingles a set, the chance of an error is below one in a hundred million pairs.
+Overlaps are counted twice. First over blocks of columns: the smaller of two nodes' counts in each block, added
+up, is the most that they can share, and most pairs end there. Only sets of the rest move as a whole, and their
+overlap is exact. Shingles are compared by 64 bits of hash.
 
 Cases: a document of one to four words has one shingle, the whole sequence. A null or empty text, or
 one of white space, has none and no links. Null ids are allowed, and rows that repeat an id are linked
@@ -21,7 +23,7 @@ as copies. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,14 @@ from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed, words
 from dropwatch.llm.staging import stage, texts
 
 WORDS = 5
-#: A block's row number, the shingle's frequency level and its hash share 64 bits.
-HASH_BITS, LEVEL_BITS = np.uint64(45), np.uint64(5)
-HASH_MASK = np.uint64((1 << 45) - 1)
+#: For sorting, the text's row number in its block, the shingle's frequency level and the top of its hash share 64 bits.
+ROW_BITS, LEVEL_BITS = 20, 5
 #: Slots of the frequency table that all tasks get (2 MB).
 SLOTS = 1 << 21
+#: Shingles for each count of a profile, on average.
+PER_COUNT = 4
+#: Pairs of one hub that meet in one group; more are split.
+GROUP = 256
 _WEIGHTS = np.array([pow(0xA0761D6478BD642F, k + 1, 1 << 64) for k in range(WORDS)], "u8")
 _LOWER = np.arange(256, dtype="u1")
 _LOWER[65:91] += 32
@@ -51,6 +56,8 @@ def shingles(data: np.ndarray, ends: np.ndarray, levels: np.ndarray | None = Non
     start, end = words(data, ends)
     if not len(start):
         return none
+    if len(ends) > 1 << ROW_BITS:
+        raise ValueError("set spark.sql.execution.arrow.maxRecordsPerBatch to a million rows at most")
     word = mixed(Hashes(_LOWER[data], 0).of(start, end) + (end - start).astype("u8"))
     row = np.searchsorted(ends, start, "right")
     padded, rows = np.r_[word, np.zeros(WORDS, "u8")], np.r_[row, np.full(WORDS, -1)]
@@ -60,13 +67,20 @@ def shingles(data: np.ndarray, ends: np.ndarray, levels: np.ndarray | None = Non
     value = np.zeros(len(kept), "u8")
     for k in range(WORDS):
         value += np.where(rows[kept + k] == row[kept], padded[kept + k] * _WEIGHTS[k], np.uint64(0))
-    value = mixed(value) & HASH_MASK
-    key = row[kept].astype("u8") << (HASH_BITS + LEVEL_BITS)
+    value = mixed(value)
+    key = row[kept].astype("u8") << np.uint64(64 - ROW_BITS)
     if levels is not None:
-        key |= levels[(value & np.uint64(SLOTS - 1)).astype("i8")].astype("u8") << HASH_BITS
-    key = np.sort(key | value)
-    key = key[np.r_[True, key[1:] != key[:-1]]]
-    return (key >> (HASH_BITS + LEVEL_BITS)).astype("i8"), key & HASH_MASK
+        key |= levels[(value & np.uint64(SLOTS - 1)).astype("i8")].astype("u8") << np.uint64(64 - ROW_BITS - LEVEL_BITS)
+    key |= value >> np.uint64(ROW_BITS + LEVEL_BITS)
+    order = np.argsort(key)
+    key, value = key[order], value[order]
+    same = key[1:] == key[:-1]
+    if (same & (value[1:] != value[:-1])).any():  # the rest of the hash decides
+        order = np.lexsort((value, key))
+        key, value = key[order], value[order]
+        same = key[1:] == key[:-1]
+    fresh = np.r_[True, ~same | (value[1:] != value[:-1])]
+    return (key[fresh] >> np.uint64(64 - ROW_BITS)).astype("i8"), value[fresh]
 
 
 def _nodes(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,6 +148,18 @@ def entries(docs: DataFrame, levels: Broadcast) -> DataFrame:
     return stage(map_blocks(docs, shared, "key long, node long, n int, at int").distinct(), "shingle-entries")
 
 
+def columns(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of columns with several nodes, and each such column's hub, its smallest node.
+
+    Neighbouring shingles of a shared passage have the very same nodes. Of such columns the first says it all.
+    """
+    nodes = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"nodes{k}") for k in (0, 1)]
+    shared = found.groupBy("key").agg(F.min(F.struct("node", "at", "n")).alias("hub"), F.count(F.lit(1)).alias("count"), *nodes).where("count > 1")
+    first = shared.groupBy("hub.node", "hub.n", "count", "nodes0", "nodes1").agg(F.min(F.struct("hub.at", "key")).alias("first"))
+    hubs = stage(first.select("first.key", "node", "first.at", "n"), "shingle-hubs")
+    return stage(found.join(hubs.select("key"), "key", "left_semi"), "shared-entries"), hubs
+
+
 def _may_link(a: str, b: str) -> Column:
     """The overlap that is left from these places on can still reach the threshold."""
     left = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
@@ -144,44 +170,64 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def _packed(value: np.ndarray) -> bytes:
-    """Shingle hashes in six bytes each, which hold all of their bits."""
-    return value.view("u1").reshape(-1, 8)[:, :6].tobytes()
-
-
-def _unpacked(data: pa.Buffer) -> np.ndarray:
-    value = np.zeros((len(data) // 6, 8), "u1")
-    value[:, :6] = np.frombuffer(data, "u1").reshape(-1, 6)
-    return value.view("u8").ravel()
-
-
-def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the written ``pairs`` of nodes whose whole sets are similar."""
-    wanted = send_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+def _sets(docs: DataFrame, nodes: DataFrame, name: str, made: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``node, n`` and what ``made`` gives for the node's shingles, for the nodes in the column ``key`` of ``nodes``."""
+    wanted = send_keys(nodes)
 
     def whole(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
         row, value = shingles(data, ends)
         _, begin, size, node = _nodes(row, value)
         one = np.unique(node, return_index=True)[1]
         one = one[among(wanted.value, node[one])]
-        return {"node": signed(node[one]), "shingles": pa.array([_packed(value[b : b + n]) for b, n in zip(begin[one], size[one])], pa.binary())}
+        return {"node": signed(node[one]), "n": pa.array(size[one]), name: pa.array([made(value[b : b + n]) for b, n in zip(begin[one], size[one])], pa.binary())}
 
-    sets = map_blocks(docs, whole, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    # Both joins read the same shuffle of the sets.
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
+    found = map_blocks(docs, whole, f"node long, n long, {name} binary")
+    return found.groupBy("node").agg(F.first("n").alias("n"), F.first(name).alias(name))
+
+
+def _profile(value: np.ndarray) -> bytes:
+    """How many shingles lie in each block of columns; longer sets have more blocks."""
+    blocks = 1 << max(3, (len(value) // PER_COUNT).bit_length())
+    return np.minimum(np.bincount((value & np.uint64(blocks - 1)).astype("i8"), minlength=blocks), 255).astype("u1").tobytes()
+
+
+def _most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """The overlap that two profiles allow at most: in each block, the smaller of two counts."""
+    a, b = (a, b) if len(a) <= len(b) else (b, a)
+    return int(np.minimum(a.astype("i4"), b.reshape(-1, len(a)).sum(0, dtype="i4")).sum())
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a.view("u8"), b.view("u8"), assume_unique=True))
+
+
+def _reaching(pairs: DataFrame, sets: DataFrame, name: str, count: Callable[[np.ndarray, np.ndarray], int]) -> DataFrame:
+    """The ``pairs`` of nodes whose overlap by ``count`` reaches the threshold.
+
+    Each pair takes the set of ``b`` to ``a``, whose own set is there once for each group of its pairs.
+    """
+    groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
+    dealt = pairs.join(groups, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("groups")).cast("int")).select("a", "part", "b")
+    of_b = dealt.join(sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col(name).alias("of_b")), "b")
+    of_a = groups.join(sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col(name).alias("of_a")), "a")
+    of_a = of_a.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    both = of_b.join(of_a, ["a", "part"]).select("a", "b", "n_a", "n_b", "of_a", "of_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for i in range(batch.num_rows):
-                a, b = (_unpacked(batch.column(k)[i].as_buffer()) for k in (2, 3))
-                overlap = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(7 * overlap >= 3 * (len(a) + len(b)))
+            size = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            content = ([np.frombuffer(v.as_buffer(), "u1") for v in batch.column(k)] for k in (4, 5))
+            kept = [7 * count(a, b) >= 3 * n for a, b, n in zip(*content, size)]
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    return stage(both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"), "similar-pairs")
+    return both.mapInArrow(compare, "a long, b long")
+
+
+def linked(docs: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Those of the written ``pairs`` of nodes whose whole sets are similar."""
+    likely = stage(_reaching(pairs, profiles, "profile", _most_shared), "likely-pairs")
+    sets = _sets(docs, likely.select(F.explode(F.array("a", "b")).alias("key")), "shingles", np.ndarray.tobytes)
+    return stage(_reaching(likely, sets, "shingles", _overlap), "similar-pairs")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,11 +235,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     plain = texts(docs, id_col, text_col)
     made = stage(sets_and_counts(plain), "shingle-counts")
     found = entries(plain, _levels(made.where("not doc").select("key", "n")))
-    hubs = found.groupBy("key").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("nodes"))
-    hubs = stage(hubs.where("nodes > 1").select("key", "hub.*"), "shingle-hubs")
+    found, hubs = columns(found)
     pairs = found.alias("x").join(hubs.alias("y"), "key").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y"))
     tried = stage(_pairs(pairs), "candidate-pairs")
-    links = linked(plain, tried)
+    profiles = stage(_sets(plain, found.select(F.col("node").alias("key")), "profile", _profile), "profiles")
+    links = linked(plain, tried, profiles)
     roots = components(links)
 
     # Columns that still hold several components: those outside the hub's are compared with all others.
@@ -204,7 +250,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     odd = stage(placed.join(main, "key").where("root != main"), "shingle-outsiders")
     once = (F.col("y.root") == F.col("x.main")) | (F.col("x.node") < F.col("y.node"))
     rest = odd.alias("x").join(placed.alias("y"), "key").where((F.col("x.root") != F.col("y.root")) & once & _may_link("x", "y"))
-    more = linked(plain, stage(_pairs(rest).join(tried, ["a", "b"], "left_anti"), "candidate-pairs"))
+    more = linked(plain, stage(_pairs(rest).join(tried, ["a", "b"], "left_anti"), "candidate-pairs"), profiles)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
