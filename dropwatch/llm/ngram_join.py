@@ -7,8 +7,8 @@ shingles are put in one order, rare ones first, similar sets share one of their
 1. Documents with equal sets form one node, so copies cost nothing further.
 2. Only shingles that several nodes hold in their first quarter give entries ``(shingle, node)``. Of columns
    with the very same nodes, as those of a shared passage, the first one stays.
-3. In each column, every node is paired with one hub, the smallest node. That links most near copies
-   without listing the pairs among them.
+3. In each column, every node is paired with one hub, the node with the fewest rarer shingles. That links
+   most near copies without listing the pairs among them.
 4. Nodes of one column that are still unconnected are paired with each other, if the bounds on size
    and place leave them a chance. So no link between components is missed.
 
@@ -39,6 +39,8 @@ from dropwatch.llm.staging import stage, texts
 WORDS = 5
 #: For sorting, the text's row number in its block, the shingle's frequency level and the top of its hash share 64 bits.
 ROW_BITS, LEVEL_BITS = 20, 5
+#: Bits of a shingle by which repeated ones are looked for; a chance hit only adds an entry.
+COUNTED = np.uint64((1 << 40) - 1)
 #: Slots of the frequency table that all tasks get (2 MB).
 SLOTS = 1 << 21
 #: Shingles for each count of a profile, on average.
@@ -136,7 +138,7 @@ def entries(docs: DataFrame, levels: Broadcast) -> DataFrame:
         return value[np.repeat(begin, count) + at], np.repeat(node, count), np.repeat(size, count), at
 
     def keys(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
-        return {"key": signed(first_quarter(data, ends)[0])}
+        return {"key": signed(first_quarter(data, ends)[0] & COUNTED)}
 
     repeated = send_keys(map_blocks(docs, keys, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
 
@@ -149,15 +151,20 @@ def entries(docs: DataFrame, levels: Broadcast) -> DataFrame:
 
 
 def columns(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries of columns with several nodes, and each such column's hub, its smallest node.
+    """The entries of columns with several nodes, and each column's hub, the node with the fewest rarer shingles.
 
     Neighbouring shingles of a shared passage have the very same nodes. Of such columns the first says it all.
     """
-    nodes = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"nodes{k}") for k in (0, 1)]
-    shared = found.groupBy("key").agg(F.min(F.struct("node", "at", "n")).alias("hub"), F.count(F.lit(1)).alias("count"), *nodes).where("count > 1")
-    first = shared.groupBy("hub.node", "hub.n", "count", "nodes0", "nodes1").agg(F.min(F.struct("hub.at", "key")).alias("first"))
-    hubs = stage(first.select("first.key", "node", "first.at", "n"), "shingle-hubs")
-    return stage(found.join(hubs.select("key"), "key", "left_semi"), "shared-entries"), hubs
+    shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.bit_xor("node").alias("nodes"), F.min("at").alias("at")).where("count > 1")
+    first = send_keys(shared.groupBy("count", "nodes").agg(F.min(F.struct("at", "key")).alias("first")).select("first.key"))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(among(first.value, batch.column(0).to_numpy())))
+
+    kept = stage(found.mapInArrow(chosen, found.schema), "shared-entries")
+    hubs = kept.groupBy("key").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("count")).where("count > 1")
+    return kept, stage(hubs.select("key", "hub.*"), "shingle-hubs")
 
 
 def _may_link(a: str, b: str) -> Column:
