@@ -1,8 +1,9 @@
 """Deterministic sharded WARC archives of web pages.
 
-Pages are range-sorted by id. Each task writes its range as gzip members, one a record, and starts a
-new file when the compressed size passes ``max_bytes``. Record ids, digests and dates depend on the
-rows alone, so the same table gives the same bytes. Of pages with one payload of at least
+Pages are range-sorted by id. The ranges come from exact sums of bytes, not from a sample. Each range is
+written as gzip members, one a record, with a new file when the compressed size passes ``max_bytes``.
+Record ids, digests and dates depend on the rows alone, so the same table gives the same files and bytes
+on any cluster. Of pages with one payload of at least
 ``revisit_bytes`` bytes, that with the largest id is stored and the others become revisit records.
 
 Files are written under temporary names. The staged manifest lists those of finished tasks; only they
@@ -17,13 +18,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +36,28 @@ from dropwatch.llm.tokens import Rows, rows
 from dropwatch.session import new_state_dir
 
 MANIFEST = pa.schema([("written", pa.string()), ("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())])
-RECORDS = pa.schema([("id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+RECORDS = pa.schema([("id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
 #: Profile of a revisit record whose payload is the same as that of an earlier capture (WARC 1.1).
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:x-page:%s>"
+#: A range of pages has at least this many bytes, and more where there would be too many ranges.
+RANGE_BYTES = 32 << 20
+MOST_RANGES = 1 << 14
+#: Blocks of ids whose bytes are summed up in one pass.
+ID_BLOCKS = 1 << 16
+#: Characters that an address may not hold, and that would break a header line.
+NOT_IN_ADDRESS = re.compile(r"[\x00-\x20\x7f-\xa0\u2028\u2029]")
 
 
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def address(url: str) -> str:
+    """The address with white space and control characters percent-encoded."""
+    return NOT_IN_ADDRESS.sub(lambda c: quote(c[0]), url)
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record as a gzip member. A revisit keeps the HTTP header, but not the payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -50,7 +66,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", RECORD_ID % ("none" if page_id is None else page_id)),
         ("WARC-Date", date),
-        *([("WARC-Target-URI", "".join(url.split()))] if url else []),
+        *([("WARC-Target-URI", address(url))] if url else []),
         *([("WARC-Refers-To", RECORD_ID % refers_to), ("WARC-Profile", SAME_PAYLOAD)] if refers_to is not None else []),
         ("WARC-Payload-Digest", _digest(payload)),
         ("WARC-Block-Digest", _digest(block)),
@@ -72,6 +88,45 @@ def revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     return digests.join(stored, "digest").where("id < refers_to").select("id", "digest", "refers_to")
 
 
+def range_starts(pages: DataFrame) -> np.ndarray:
+    """First ids of all ranges but the first, so that ranges have about equal bytes.
+
+    Bytes are summed up over blocks of ids. A block that is too large for one range is divided again.
+    """
+    sized = stage(pages.where("id is not null").select("id", (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).cast("long").alias("n")), "page-sizes")
+    low, high, total = sized.agg(F.min("id"), F.max("id"), F.sum("n")).first()
+    if not total:
+        return np.empty(0, "i8")
+    wanted = max(RANGE_BYTES, total // MOST_RANGES)
+    blocks, open_blocks = [], [(low, high)]
+    while open_blocks:
+        # Each open block is cut into equal parts, as fine as the bound on all parts together allows.
+        parts = ID_BLOCKS // len(open_blocks)
+        first, last, width = (np.array(x, "i8") for x in zip(*((a, b, (b - a) // parts + 1) for a, b in open_blocks)))
+
+        @F.pandas_udf("long")
+        def block(ids: pd.Series) -> pd.Series:
+            at = np.searchsorted(first, ids, "right") - 1
+            inside = (at >= 0) & (ids.to_numpy() <= last[at])
+            start = first[at] + (ids.to_numpy() - first[at]) // width[at] * width[at]
+            return pd.Series(pd.array(start, "Int64")).where(inside)
+
+        found = sized.groupBy(block("id").alias("block")).agg(F.sum("n").alias("n")).where("block is not null").toArrow()
+        starts, sizes = found["block"].to_numpy(), found["n"].to_numpy()
+        at = np.searchsorted(first, starts, "right") - 1
+        ends = starts + np.minimum(width[at] - 1, last[at] - starts)
+        large = (sizes > wanted) & (ends > starts)
+        blocks += zip(starts[~large].tolist(), sizes[~large].tolist())
+        open_blocks = sorted(zip(starts[large].tolist(), ends[large].tolist()))
+    bounds, held = [], 0
+    for start, size in sorted(blocks):
+        if held and held + size > wanted:
+            bounds.append(start)
+            held = 0
+        held += size
+    return np.array(bounds, "i8")
+
+
 def write_archives(pages: DataFrame, folder: str, max_bytes: int = 256 << 20, revisit_bytes: int = 1000,
                    date: str = "2025-01-01T00:00:00Z", id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> DataFrame:
@@ -81,16 +136,26 @@ def write_archives(pages: DataFrame, folder: str, max_bytes: int = 256 << 20, re
     notices = revisits(pages, revisit_bytes).select("id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "refers_to")
     both = notices.unionByName(pages.select("id", F.lit(1).alias("kind"), "url", "html", F.lit(None).cast("long").alias("refers_to")))
 
+    bounds = range_starts(pages)
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids, "right").astype("i4"))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        part, roll, out, made, size = TaskContext.get().partitionId(), 0, None, 0, 0
+        part, roll, out, made, size = 0, 0, None, 0, 0
         noticed, found = None, {}
 
         def close() -> Iterator[pa.RecordBatch]:
             out.close()
             yield pa.RecordBatch.from_pylist([{"written": name, "file": f"{root}/pages-{part:05d}-{roll:05d}.warc.gz", "records": made, "bytes": size}], MANIFEST)
 
-        for page_id, kind, url, html, refers_to in rows(batches, "id", "kind", "url", "html", "refers_to"):
+        for of, page_id, kind, url, html, refers_to in rows(batches, "part", "id", "kind", "url", "html", "refers_to"):
+            if of != part:
+                if out is not None:
+                    yield from close()
+                part, roll, out = of, 0, None
             if kind == 0:
                 noticed, found = page_id, {**(found if noticed == page_id else {}), html: refers_to}
                 continue
@@ -118,7 +183,9 @@ def write_archives(pages: DataFrame, folder: str, max_bytes: int = 256 << 20, re
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    ordered = both.repartitionByRange("id").sortWithinPartitions("id", "kind")
+    # Pages without an id come first. Rows that repeat an id are ordered by content, so that nothing is left to chance.
+    placed = both.withColumn("part", F.when(F.col("id").isNull(), 0).otherwise(range_of(F.coalesce("id", F.lit(0)))))
+    ordered = placed.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("id", "kind", "url", "html")
     manifest = stage(ordered.mapInArrow(write, "written string, file string, records long, bytes long"), "archive-manifest")
     return stage(manifest.mapInArrow(publish, "file string, records long, bytes long"), "archives")
 
@@ -145,7 +212,7 @@ def _page(record_id: str | None) -> int | None:
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
-    """Every record of the listed files, digests checked: ``id, payload_bytes, payload_digest, record_type, refers_to``."""
+    """Every record of the listed files, digests checked: ``id, payload_bytes, payload_digest, record_type, refers_to, url``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -158,11 +225,11 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         raise ValueError(f"{file}: {fields['WARC-Record-ID']} is damaged")
                     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                     length = int(http.rpartition(b"Content-Length: ")[2])
-                    yield from out.add(_page(fields["WARC-Record-ID"]), length, digest, fields["WARC-Type"], _page(fields.get("WARC-Refers-To")))
+                    yield from out.add(_page(fields["WARC-Record-ID"]), length, digest, fields["WARC-Type"], _page(fields.get("WARC-Refers-To")), fields.get("WARC-Target-URI"))
         yield from out.rest()
 
     spread = manifest.select("file").repartition(max(1, manifest.count()))
-    return spread.mapInArrow(read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return spread.mapInArrow(read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
 
 def new_archive_folder(pages: DataFrame) -> str:
