@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import among, is_set, send_keys, words_of
-from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed
+from dropwatch.llm.hashing import BLOCK, hashed, map_blocks, mixed, signed
 from dropwatch.llm.staging import stage, texts
 from dropwatch.llm.tokens import TextEncoder, encoder
 
@@ -40,8 +40,11 @@ CODE = "struct<nth: int, before: string, ids: binary, after: string>"
 
 def chunks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, start, end and two hashes of every chunk of the texts that end at ``ends``."""
-    places = np.arange(LOOKBACK, len(data))
-    cut = places[Hashes(data, 0).of(places - LOOKBACK, places) & np.uint64(CHUNK - 1) == 0]
+    found = [np.empty(0, "i8")]
+    for at in range(LOOKBACK, len(data), BLOCK):
+        places = np.arange(at, min(at + BLOCK, len(data)))
+        found.append(places[hashed(data, places - LOOKBACK, places, 0) & np.uint64(CHUNK - 1) == 0])
+    cut = np.concatenate(found)
     cut = cut[(data[cut] & 0xC0) != 0x80]  # never inside a character
     begin = np.r_[0, ends[:-1]]
     # No cut depends on the text before.
@@ -53,7 +56,7 @@ def chunks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     row = np.searchsorted(ends, start, "right")
     end = np.minimum(np.r_[start[1:], len(data)], ends[row]) if len(start) else start
     size = (end - start).astype("u8")
-    return row, start, end, mixed(Hashes(data, 0).of(start, end) + size), mixed(Hashes(data, 1).of(start, end) + size)
+    return row, start, end, mixed(hashed(data, start, end, 0) + size), mixed(hashed(data, start, end, 1) + size)
 
 
 def encode_chunk(encode: TextEncoder, text: str) -> tuple[str, bytes | None, str]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import BITS, is_set, words_of
-from dropwatch.llm.staging import SPACES, stage
+from dropwatch.llm.staging import SPACES, stage, whole_row
 
 SLOTS_PER_ROW = 3
 
@@ -82,7 +82,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 filter_bits: int = BITS) -> DataFrame:
     """The rows of ``docs`` without copies: one row per distinct text, that with the smallest id."""
-    tagged = _tagged(docs, id_col, text_col, filter_bits, F.struct(*[docs[c] for c in docs.columns]))
+    tagged = _tagged(docs, id_col, text_col, filter_bits, whole_row(docs))
     first = F.min_by("row", F.struct(F.col("id").isNull(), F.col("id")))
     repeated = tagged.where("maybe").groupBy("digest").agg(first.alias("row"))
     return tagged.where(~F.col("maybe")).select("row.*").unionByName(repeated.select("row.*"))

@@ -35,6 +35,29 @@ class Hashes:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
 
+def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray, kind: int, piece: int = BLOCK) -> np.ndarray:
+    """Hashes of stretches of ``data`` in order of ``start``, from sums over ``piece`` bytes at a time."""
+    if len(data) <= piece:
+        return Hashes(data, kind).of(start, end)
+    found, at = np.empty(len(start), "u8"), 0
+    while at < len(start):
+        low = int(start[at])
+        to = at + int(np.argmax(np.r_[end[at : at + piece] > low + piece, True]))
+        if to == at:  # one long stretch
+            found[at], to = _long_hash(data[low : int(end[at])], kind, piece), at + 1
+        else:
+            found[at:to] = Hashes(data[low : int(end[at:to].max())], kind).of(start[at:to] - low, end[at:to] - low)
+        at = to
+    return found
+
+
+def _long_hash(data: np.ndarray, kind: int, piece: int) -> np.uint64:
+    total = 0
+    for at in range(0, len(data), piece):
+        total += int(Hashes(data[at : at + piece], kind).sums[-1]) * pow(_BASES[kind], at, 1 << 64)
+    return mixed(np.array([total % (1 << 64)], "u8"))[0]
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows whose texts have about ``BLOCK`` bytes together, these bytes, and where each text ends."""
     for batch in batches:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import among, send_keys
 from dropwatch.llm.components import components
-from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed, words
+from dropwatch.llm.hashing import hashed, map_blocks, mixed, signed, words
 from dropwatch.llm.staging import stage, texts
 
 WORDS = 5
@@ -60,7 +60,7 @@ def shingles(data: np.ndarray, ends: np.ndarray, levels: np.ndarray | None = Non
         return none
     if len(ends) > 1 << ROW_BITS:
         raise ValueError("set spark.sql.execution.arrow.maxRecordsPerBatch to a million rows at most")
-    word = mixed(Hashes(_LOWER[data], 0).of(start, end) + (end - start).astype("u8"))
+    word = mixed(hashed(_LOWER[data], start, end, 0) + (end - start).astype("u8"))
     row = np.searchsorted(ends, start, "right")
     padded, rows = np.r_[word, np.zeros(WORDS, "u8")], np.r_[row, np.full(WORDS, -1)]
     first = np.r_[True, row[1:] != row[:-1]]

@@ -27,15 +27,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dropwatch.llm.bits import among, is_set, send_keys, words_of
-from dropwatch.llm.hashing import Hashes, map_blocks, mixed, signed
-from dropwatch.llm.staging import stage, texts
+from dropwatch.llm.hashing import BLOCK, Hashes, hashed, map_blocks, mixed, signed
+from dropwatch.llm.staging import stage, texts, whole_row
 
 WINDOW = 200
 GRAM = 50
 #: Strings that are ruled out together when the bytes they share are unique.
 TOGETHER = 8
+SPANS = T.ArrayType(T.StructType().add("start", "long").add("end", "long"))
 #: Bits that tell which documents have spans (1 MB).
 SPAN_BITS = 1 << 23
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -50,7 +52,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def digits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def digits(data: np.ndarray, ends: np.ndarray, piece: int = BLOCK) -> tuple[np.ndarray, ...]:
     """First digits of all suffixes of the texts that end at ``ends`` in ``data``.
 
     Returns for each row: its text, the first and the last suffix, the digit's place and its hash.
@@ -58,17 +60,28 @@ def digits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     none = np.empty(0, "i8")
     if len(data) < WINDOW:
         return none, none, none, none, none.astype("u8")
+    # A long text is taken in pieces that overlap by one string; a row that spans two pieces is joined again.
+    pieces = [_digits(data[at : at + piece + WINDOW - 1], at, ends) for at in range(0, len(data) - WINDOW + 1, piece)]
+    text, first, last, place, gram = (np.concatenate(x) for x in zip(*pieces))
+    new = np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])][: len(first)]
+    begin = np.flatnonzero(new)
+    return text[new], first[new], last[np.r_[begin[1:], len(first)][: len(begin)] - 1], place[new], gram[new]
+
+
+def _digits(data: np.ndarray, at: int, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same for a piece of the data that begins at ``at``."""
     starts = np.arange(len(data) - GRAM + 1)
     gram = Hashes(data, 0).of(starts, starts + GRAM)
     place = _smallest(gram, WINDOW - GRAM + 1).astype("i8")
-    text = np.searchsorted(ends, np.arange(len(place)), "right")
-    whole = np.arange(len(place)) + WINDOW <= ends[text]
+    suffix = at + np.arange(len(place))
+    text = np.searchsorted(ends, suffix, "right")
+    whole = suffix + WINDOW <= ends[text]
     new = np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])]
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(place)] - 1
     kept = whole[first]
     first, last = first[kept], last[kept]
-    return text[first], first, last, place[first], gram[place[first]]
+    return text[first], at + first, at + last, at + place[first], gram[place[first]]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def stretch_keys(data: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> np.ndarray:
         shape = (last - first).astype("u8") * np.uint64(1 << 20) + (place - first).astype("u8")
-        return mixed(Hashes(data, 1).of(first, last + WINDOW) + shape)
+        return mixed(hashed(data, first, last + WINDOW, 1) + shape)
 
     def second_digits(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
         text, first, last, place, gram = digits(data, ends)
@@ -197,7 +210,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing = F.lit(None).cast(joined.schema["spans"].dataType).alias("spans")
     joined = joined.drop("of", "of_version").unionByName(whole.where(~maybe).select("*", nothing))
     names = ["id", *(["row"] if row_col else [])]
-    kinds = [joined.schema[n].dataType.simpleString() for n in names]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,13 +226,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 columns["spans"] = pa.array([x[1] for x in cut], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
                 yield from pa.table(columns).to_batches()
 
-    schema = ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds))
-    return joined.select(*names, "text", "spans").mapInArrow(apply, f"{schema}, n_bytes long, kept {'string' if row_col else 'binary'}, spans array<struct<start: long, end: long>>")
+    schema = T.StructType([joined.schema[n] for n in names])
+    schema = schema.add("n_bytes", "long").add("kept", "string" if row_col else "binary").add("spans", SPANS)
+    return joined.select(*names, "text", "spans").mapInArrow(apply, schema)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated passages taken out of its texts; a null text stays null."""
-    packed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    packed = docs.select(whole_row(docs).alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
     clean = without_repeats(packed, "id", "text", row_col="row")
     return clean.select(*[
         F.when(F.col("row").getField(c).isNull(), F.lit(None)).otherwise(F.col("kept")).alias(c) if c == text_col else F.col("row").getField(c).alias(c)

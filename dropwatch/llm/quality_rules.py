@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropwatch.llm.staging import WORD
+from dropwatch.llm.staging import WORD, whole_row
 
 #: Characters that mark tables, menus and markup rather than prose.
 SYMBOLS = "#*$%&|<>"
@@ -112,7 +112,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    row = whole_row(docs).alias("row")
     # A filter may not move below a column such as this one. Otherwise the planner would write the whole
     # computation of each measure into the condition, once for every use.
     measured = measures(docs, id_col, text_col, row).withColumn("place", F.monotonically_increasing_id())

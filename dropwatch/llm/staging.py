@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.session import new_state_dir
@@ -24,6 +24,16 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct."""
+    return F.struct(*[column(c) for c in docs.columns])
+
+
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text of each row, as ``id`` and ``text``; a null text is empty."""
     return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

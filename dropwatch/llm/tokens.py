@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,19 +17,37 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Entries a cache may hold before it starts anew; about 100 MB.
-CACHE_ENTRIES = 500_000
+#: Bytes a cache may hold before it starts anew.
+CACHE_BYTES = 64 << 20
+#: What an entry takes besides its word and ids.
+ENTRY_BYTES = 110
 #: Plain letters, then marks: to the tokenizer, the letters are one piece and all the marks another.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&]*)")
 ACCENTED = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
 
 
-class _Words(dict):
+class _Cache(dict):
+    """Ids by piece of text, up to ``CACHE_BYTES`` of both."""
+
+    held = 0
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        size = ENTRY_BYTES + sys.getsizeof(text) + sys.getsizeof(ids)
+        if self.held + size > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        if size <= CACHE_BYTES // 64:
+            self[text] = ids
+            self.held += size
+        return ids
+
+
+class _Words(_Cache):
     """Ids of each word as little-endian 32-bit integers, filled on first use."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.pieces = tokenizer, {}
+        self.tokenizer, self.pieces = tokenizer, _Cache()
         # How the vocabulary spells the bytes of accented letters.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = str.maketrans({c: spell(c)[0][0] for c in ACCENTED})
@@ -40,18 +59,13 @@ class _Words(dict):
             ids = self.piece(letters.lower()) + (self.piece(mark) if mark else b"")
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[word] = ids
-        return ids
+        return self.keep(word, ids)
 
     def piece(self, text: str) -> bytes:
         ids = self.pieces.get(text)
         if ids is None:
-            if len(self.pieces) >= CACHE_ENTRIES:
-                self.pieces.clear()
             spelt = text if text.isascii() else text.translate(self.spelling)
-            ids = self.pieces[text] = _packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
+            ids = self.pieces.keep(text, _packed([t.id for t in self.tokenizer.model.tokenize(spelt)]))
         return ids
 
 

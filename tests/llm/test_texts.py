@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from dropwatch.llm import (
-    chunked_bpe, exact_dedup, license_scan, masked_lm, ngram_join, packing, passages, quality_rules, token_shards, warc,
+    chunked_bpe, exact_dedup, hashing, license_scan, masked_lm, ngram_join, packing, passages, quality_rules, token_shards, tokens, warc,
 )
 from dropwatch.llm.tokens import TextEncoder, read_tokenizer
 
@@ -151,6 +151,35 @@ def test_near_copies(docs):
     assert sorted(map(tuple, ngram_join.near_copies(docs).collect()), key=key) == sorted(want, key=key)
 
 
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    """Pieces far shorter than the text, and a word longer than a piece, change no hash and no row."""
+    text = (sentences(5, 3000) + " " + "y" * 5000 + " " + sentences(5, 300)).encode()
+    data, ends = np.frombuffer(text + b"short", "u1"), np.array([len(text), len(text) + 5])
+    start, end = hashing.words(data, ends)
+    for kind in (0, 1):
+        whole = hashing.Hashes(data, kind).of(start, end)
+        assert all((hashing.hashed(data, start, end, kind, piece) == whole).all() for piece in (64, 1000, 1 << 20))
+    for piece in (300, 4096):
+        assert all((a == b).all() for a, b in zip(passages.digits(data, ends, piece), passages.digits(data, ends)))
+    whole = chunked_bpe.chunks(data, ends)
+    monkeypatch.setattr(chunked_bpe, "BLOCK", 700)
+    assert all((a == b).all() for a, b in zip(chunked_bpe.chunks(data, ends), whole))
+
+
+def test_word_cache_is_bounded_in_bytes(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
+    encoder, tokenizer = TextEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    text = " ".join(f"日本語{i}" * (1 + i % 40) for i in range(300)) + " " + sentences(1, 200)
+    assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.words.held <= 20_000 and encoder.words.pieces.held <= 20_000 and len(encoder.words) < 200
+
+
+def test_columns_with_odd_names_are_carried(spark):
+    docs = spark.createDataFrame([(1, sentences(1, 90), "x"), (2, sentences(1, 90), None)], "doc_id long, text string, `a.b``c` string")
+    for made in (exact_dedup.drop_copies(docs, filter_bits=64), quality_rules.keep_good(docs), passages.remove_repeated(docs), ngram_join.drop_near_copies(docs)):
+        assert made.columns == docs.columns and made.where("doc_id = 1").first()[2] == "x"
+
+
 def test_packing(docs, vocabulary):
     size = 256
     got = packing.pack(docs, vocabulary, end_id=0, size=size).collect()
@@ -198,7 +227,7 @@ def test_token_files(docs, vocabulary):
 
 def test_web_archives(spark):
     big = "<p>é" + "x" * 1200
-    rows = [(1, "http://a/1", big), (2, None, big), (5, "http://a/5 b", big), (3, "u", "small"), (4, "u", "small"), (6, "u", None), (7, "u", "")]
+    rows = [(1, "http://a/1?q=%20é", big), (2, None, big), (5, "http://a/5 b", big), (3, "u", "small"), (4, "u", "small"), (6, "u", None), (7, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
     runs = []
     for _ in range(2):
@@ -207,10 +236,29 @@ def test_web_archives(spark):
         runs.append(sorted((os.path.basename(r.file), r.records, r.bytes) for r in manifest.collect()))
         got = {r.id: tuple(r)[1:] for r in warc.read_archives(manifest, folder).collect()}
     assert runs[0] == runs[1] and len(runs[0]) > 1
-    for page_id, _, html in rows:
+    for page_id, url, html in rows:
         payload = (html or "").encode()
         other = page_id in (1, 2)
-        assert got[page_id] == (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if other else "response", 5 if other else None)
+        address = url and url.replace(" ", "%20")
+        assert got[page_id] == (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if other else "response", 5 if other else None, address)
+
+
+def test_web_archives_are_the_same_in_every_run(spark, monkeypatch):
+    """Enough pages for a sampling sort to cut them elsewhere; half of the ids lie close together."""
+    monkeypatch.setattr(warc, "RANGE_BYTES", 2 << 20)
+    pages = spark.range(40_000).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.col("id") * 10**12).alias("page_id"), F.lit("u").alias("url"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("html"))
+    runs = []
+    for parts in (3, 7):
+        folder = warc.new_archive_folder(pages)
+        made = warc.write_archives(pages.repartition(parts), folder, max_bytes=1 << 20).collect()
+        runs.append({os.path.basename(r.file): hashlib.sha256(open(r.file, "rb").read()).hexdigest() for r in made})
+    assert runs[0] == runs[1] and sum(r.records for r in made) == 40_000
+    ranges = Counter()
+    for r in made:
+        ranges[os.path.basename(r.file)[:11]] += r.records
+    assert len(ranges) >= 12 and max(ranges.values()) < 4_000
 
 
 def test_licenses(spark):
