@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.functions.dates import as_date
-from dropwatch.operators import calendar, complaints, crisis, drawdown, entities, event_windows, patches, reviews, timeseries, trends
+from dropwatch.operators import calendar, complaints, crisis, drawdown, drift, entities, event_windows, patches, reviews, timeseries, trends
 from dropwatch.plans import backfill, finance, master
 from dropwatch.model import bundle as model_bundle_io
 from dropwatch.model import backtest, holdout, metrics, scoring, stacking, training
@@ -578,8 +578,23 @@ def predict_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, bundle
     return scoring.predict(latest, bundle)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How far each model feature of the last 30 days has moved from its history."""
+    return drift.feature_drift(feature_history_backfill(spark, data_dir), stacking.DEFAULT_FEATURES, as_of)
+
+
 # ---------------------------------------------------------------- runs with side effects
 
+def ingest_run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables of every source and count what became of each landed record.
+
+    Without ``out_dir`` a fresh folder under the shared state root is used. A rerun leaves the tables as they are.
+    """
+    from dropwatch.plans.publish import ingest_run
+    from dropwatch.session import new_state_dir
+    return ingest_run(Tables(spark, data_dir), out_dir or new_state_dir(spark, "ingest-run"))
+
+
 def publish_stage_files(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write the finance, sentiment, trend and master tables as one CSV file per company; report what each file holds.
 

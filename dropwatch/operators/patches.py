@@ -12,7 +12,8 @@ PATCH_COLUMNS = ["company", "build_id", "date_text", "day", "time_text", "patch_
                  "patch_date", "patch_ts", "is_hotfix"]
 
 
-def _candidates(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
+def candidates(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """The rows of both sources that have a build id."""
     pages = page_rows.select(
         "company", "build_text", "date_text", "day", "time_text", "title", "link",
         F.col("fetched_at").alias("seen_at"), F.col("page_id").alias("source_id"),
@@ -33,7 +34,7 @@ def ingest_patches(page_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
     The row seen last wins (latest fetch or upload, then the largest page or export
     id, pages before exports on a tie); a grouped ``max_by`` combines map-side.
     """
-    cand = _candidates(page_rows, export_rows)
+    cand = candidates(page_rows, export_rows)
     payload = F.struct("date_text", "day", "time_text", "title", "link")
     order = F.struct("seen_at", "source_id", "from_page")
     latest = cand.groupBy("company", "build_id").agg(F.max_by(payload, order).alias("p")).select(
