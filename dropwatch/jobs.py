@@ -453,12 +453,17 @@ def window_review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "left_semi")
 
 
-def feature_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full-history weekday features and drop labels for every company with bars."""
+def feature_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full-history weekday features and drop labels for every company with bars, written by month.
+
+    ``out_dir`` must not exist yet; without it a fresh folder under the shared state root is used.
+    """
+    from dropwatch.session import new_state_dir
     t = Tables(spark, data_dir)
-    return backfill.feature_history_backfill(
+    history = backfill.feature_history_backfill(
         ingest_price_bars(spark, data_dir), window_review_votes(spark, data_dir), daily_peak_interest(spark, data_dir),
         daily_hotfix_count(spark, data_dir), _basis(spark, data_dir), t.publishers)
+    return backfill.write_by_month(history, out_dir or new_state_dir(spark, "feature-history"))
 
 
 def patch_return_event_study(spark: SparkSession, data_dir: str) -> DataFrame:

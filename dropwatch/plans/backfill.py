@@ -20,6 +20,13 @@ BACKFILL_COLUMNS = ["company", "date", "close", "volume", "daily_return", "volat
                     *FEATURE_COLUMNS, "label"]
 
 
+def write_by_month(history: DataFrame, out_dir: str) -> DataFrame:
+    """Write the table to the new folder ``out_dir``, partitioned by ``month``, and return it as read from there."""
+    monthly = history.withColumn("month", F.date_format("date", "yyyy-MM"))
+    monthly.hint("rebalance", "month").write.partitionBy("month").parquet(out_dir)
+    return history.sparkSession.read.schema(monthly.schema).parquet(out_dir).select(*history.columns)
+
+
 def feature_history_backfill(bars: DataFrame, window_votes: DataFrame, peaks: DataFrame, hotfixes: DataFrame,
                              basis: DataFrame, publishers: DataFrame) -> DataFrame:
     """Weekday rows from each company's first to last bar with features and the drop label.

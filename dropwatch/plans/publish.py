@@ -34,14 +34,14 @@ def write_bars(raw_bars: DataFrame, publishers: DataFrame, path: str) -> dict:
             "nan_prices": int(stats["nan_prices"])}
 
 
-def merge_rows(rows: DataFrame, keys: list[str], path: str) -> DataFrame:
+def merge_rows(rows: DataFrame, keys: list[str], path: str, replace: bool = False) -> DataFrame:
     """Merge ``rows`` into the keyed table at ``path`` and return them as written apart.
 
     A digest of the rows marks the merge, so the same rows again change nothing.
     """
     rows = materialise(rows, "ingested-rows")
     n, digest = rows.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*rows.columns)), F.lit(0))).first()
-    KeyedTable(rows.sparkSession, path, keys, rows.schema).merge(rows, f"{n}-{digest:x}")
+    KeyedTable(rows.sparkSession, path, keys, rows.schema).merge(rows, f"{n}-{digest:x}", replace=replace)
     return rows
 
 
@@ -63,21 +63,20 @@ def ingest_run(t: Tables, out_dir: str) -> DataFrame:
     marked = t.review_pages.withColumn("reason", reason).withColumn("bad_body", F.when(F.col("reason").isNotNull(), F.col("body")))
     pages = materialise(parse_pages(marked).select(*[c for c in marked.columns if c != "body"], "good", "n_reviews"), "judged-pages")
     bad = pages.where("reason is not null")
-    write_counted(bad.select(F.lit("review_pages").alias("source"), *[F.col(c) for c in QUARANTINE.names[1:-1]], F.col("bad_body").alias("body")), f"{out_dir}/quarantine")
+    set_aside = bad.select(F.lit("review_pages").alias("source"), *QUARANTINE.names[1:-1], F.col("bad_body").alias("body"))
+    merge_rows(set_aside, ["source", "fetch_id"], f"{out_dir}/quarantine", replace=True)
     account("review_pages", pages.count(), **{r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()})
 
-    rejects = materialise(validate_entities(
+    rejects = merge_rows(validate_entities(
         t.publishers, t.price_bars.select("ticker").distinct(), pages.where("n_reviews > 0").select("company").distinct(),
-        t.interest_responses.select("company").distinct()), "rejected-companies")
-    write_counted(rejects, f"{out_dir}/rejects")
+        t.interest_responses.select("company").distinct()), ["company", "reason"], f"{out_dir}/rejects", replace=True)
     account("publishers", t.publishers.count(), rejected=t.publishers.join(rejects, "company", "left_semi").count())
 
-    bars = write_bars(t.price_bars, t.publishers, f"{out_dir}/bars")
+    bars = merge_rows(ingest_price_bars(t.price_bars, t.publishers), ["company", "trade_date"], f"{out_dir}/bars")
     listed = t.price_bars.join(t.publishers.select("company", "ticker"), "ticker")
     latest = listed.groupBy("company", "trade_date").agg(F.max_by(F.isnan("close") | F.isnan("adj_close"), "fetched_at").alias("flawed"))
-    n_bars = t.price_bars.count()
-    account("price_bars", n_bars, unknown_ticker=n_bars - bars["rows"] - bars["dropped_repeats"], repeated=bars["dropped_repeats"],
-            flawed=latest.where("flawed").count())
+    n_bars, n_listed = t.price_bars.count(), listed.count()
+    account("price_bars", n_bars, unknown_ticker=n_bars - n_listed, repeated=n_listed - bars.count(), flawed=latest.where("flawed").count())
 
     reviews = merge_rows(ingest_reviews(t.review_pages, t.publishers), ["company", "recommendation_id"], f"{out_dir}/reviews")
     n_reviews = pages.where("good").agg(F.coalesce(F.sum("n_reviews"), F.lit(0))).first()[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,12 +96,13 @@ class KeyedTable:
         return set() if log is None else {r[0] for r in log.select("tag").distinct().collect()}
 
     def merge(self, rows: DataFrame, tag: str | list[str], prefer: list[str] | None = None,
-              partition_by: list[str] | None = None) -> bool:
+              partition_by: list[str] | None = None, replace: bool = False) -> bool:
         """Merge ``rows`` (at most one per key, unless ``prefer`` decides) unless ``tag`` was applied.
 
         Without ``prefer`` an incoming row replaces the stored row of its key; with it,
-        the row with the greater ``prefer`` tuple wins, whichever arrived first. A list of
-        tags records several inputs merged in one version. True when written.
+        the row with the greater ``prefer`` tuple wins, whichever arrived first. With ``replace``
+        the rows become the whole table. A list of tags records several inputs merged in one
+        version. True when written.
         """
         tags = [tag] if isinstance(tag, str) else list(tag)
         if not tags or all(self.applied(t) for t in tags):
@@ -109,7 +110,9 @@ class KeyedTable:
         cols = [f.name for f in self.schema.fields]
         incoming = rows.select(*cols)
         current = self.read()
-        if prefer:
+        if replace:
+            merged = incoming
+        elif prefer:
             both = current.unionByName(incoming)
             payload = F.struct(*[c for c in cols if c not in self.keys])
             merged = both.groupBy(*self.keys).agg(F.max_by(payload, F.struct(*prefer)).alias("_r")).select(
@@ -175,9 +178,11 @@ class ChangeLog:
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
-    def current(self, prefer: list[str] | None = None) -> DataFrame:
+    def current(self, prefer: list[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The table after all changes, or after those that meet the condition ``where``."""
         cols = [f.name for f in self.schema.fields]
         payload = F.struct(*[c for c in cols if c not in self.keys])
         order = F.struct(*(prefer or []), "batch")
-        return self.changes().groupBy(*self.keys).agg(F.max_by(payload, order).alias("_r")).select(
+        changes = self.changes() if where is None else self.changes().where(where)
+        return changes.groupBy(*self.keys).agg(F.max_by(payload, order).alias("_r")).select(
             *self.keys, "_r.*").select(*cols)
