@@ -51,6 +51,15 @@ def test_refresh_resumes_after_an_empty_stage_and_scores_as_elsewhere(spark, sma
     assert got == pytest.approx({r.company: r.drop_probability for r in jobs.predict_risk(spark, small_dir).collect()})
 
 
+def test_refresh_writes_no_folder_per_company(spark, small_dir, tmp_path):
+    out = str(tmp_path / "refresh")
+    daily_refresh_run(spark, small_dir, out, stop_after="master_dataset").collect()
+    for stage in ("finance_features", "review_sentiment", "trend_summary", "master_dataset"):
+        table = read_stage(spark, out, stage)
+        assert table.select("company").distinct().count() > 1
+        assert len({f.rsplit("/", 1)[0] for f in table.inputFiles()}) == 1, stage
+
+
 def test_refresh_fails_without_bundle_after_writing_earlier_stages(spark, small_dir, tmp_path):
     out = str(tmp_path / "refresh")
     with pytest.raises(FileNotFoundError):
