@@ -35,6 +35,13 @@ def test_training_summary_laws(spark, small_dir, bundle_dir):
     assert b.oof.select("company").distinct().join(b.holdout.where("role = 'test'"), "company").count() == 0
 
 
+def test_evaluation_builds_the_history_once(spark, small_dir, monkeypatch):
+    calls, build = [], jobs.feature_history_backfill
+    monkeypatch.setattr(jobs, "feature_history_backfill", lambda *a, **k: calls.append(a) or build(*a, **k))
+    assert jobs.evaluate_model(spark, small_dir).count() == 1
+    assert len(calls) == 1
+
+
 def test_predict_scores_every_company_in_range(spark, small_dir, bundle_dir):
     report = jobs.predict_risk(spark, small_dir, bundle_dir=bundle_dir).collect()
     assert report and len({r["company"] for r in report}) == len(report)

@@ -241,3 +241,12 @@ def test_rescaled_series_stitches_overlapping_requests(spark):
     got = [r["value"] for r in out.orderBy("date").collect()]
     assert approx(got, [20, 40, 80, 40, 100, 50])
     assert [r["n_requests"] for r in out.orderBy("date").collect()] == [1, 1, 2, 2, 1, 1]
+
+
+def test_patch_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    row = "<tr>" + "".join(f"<td>{c}</td>" for c in ("1 May 2025", "Thursday", "10:00", "Hotfix", "", "", "77")) + "</tr>"
+    html = f'<table><tbody id="js-builds">{row}</tbody></table>'  # made up for the test
+    pages = spark.createDataFrame([(i, "C", "https://example.org/", dt.datetime(2025, 5, 2), html) for i in range(40)],
+                                  "page_id long, company string, url string, fetched_at timestamp, html string").coalesce(1)
+    tasks = extract_patch_rows(pages).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 40 and len(tasks) > 1
