@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dropwatch.llm.bits import among, send_keys
 from dropwatch.llm.components import components
-from dropwatch.llm.hashing import hashed, map_blocks, mixed, signed, words
+from dropwatch.llm.hashing import hashed, map_blocks, mixed, signed, text_blocks, words
 from dropwatch.llm.staging import stage, texts
 
 WORDS = 5
@@ -43,6 +43,8 @@ ROW_BITS, LEVEL_BITS = 20, 5
 COUNTED = np.uint64((1 << 40) - 1)
 #: Slots of the frequency table that all tasks get (2 MB).
 SLOTS = 1 << 21
+#: Shingles of one stretch of texts, which are counted together (32 MB).
+STRETCH = 1 << 22
 #: Shingles for each count of a profile, on average.
 PER_COUNT = 4
 #: Pairs of one hub that meet in one group; more are split.
@@ -96,30 +98,56 @@ def _nodes(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def sets_and_counts(docs: DataFrame) -> DataFrame:
     """Rows ``(id, n, key, doc)``: with ``doc`` the size and hash of a document's set, else a shingle and its count.
 
-    Only shingles of several texts in one block are counted: the counts serve to put frequent ones last.
+    The counts serve to put frequent shingles last. They cover shingles that several sets of one stretch of texts
+    hold. A stretch is much longer than a block, so that a passage of a few dozen texts shows in some stretches.
     """
-
-    def found(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
-        row, value = shingles(data, ends)
-        has, _, size, node = _nodes(row, value)
-        n, key = np.zeros(rows.num_rows, "i8"), np.zeros(rows.num_rows, "u8")
-        n[has], key[has] = size, node
-        often, count = np.unique(value, return_counts=True)
-        often, count = often[count > 1], count[count > 1]
-        return {
-            "id": pa.chunked_array([rows.column(0), pa.nulls(len(often), rows.column(0).type)]).combine_chunks(),
-            "n": pa.array(np.r_[n, count]), "key": signed(np.r_[key, often]),
-            "doc": pa.array(np.r_[np.ones(rows.num_rows, bool), np.zeros(len(often), bool)]),
-        }
-
-    return map_blocks(docs, found, f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, doc boolean")
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def counted(sets: list[np.ndarray], ids: pa.DataType) -> Iterator[pa.RecordBatch]:
+        value, count = np.unique(np.concatenate(sets), return_counts=True)
+        value, count = value[count > 1], count[count > 1]
+        for at in range(0, len(value), 100_000):
+            key, n = value[at : at + 100_000], count[at : at + 100_000]
+            yield pa.record_batch({"id": pa.nulls(len(n), ids), "n": pa.array(n), "key": signed(key), "doc": pa.array(np.zeros(len(n), bool))})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, known, held = [], np.empty(0, "u8"), 0
+        for rows, data, ends in text_blocks(batches):
+            row, value = shingles(data, ends)
+            has, _, size, node = _nodes(row, value)
+            n, key = np.zeros(rows.num_rows, "i8"), np.zeros(rows.num_rows, "u8")
+            n[has], key[has] = size, node
+            ids = rows.column(0)
+            yield pa.record_batch({"id": ids, "n": pa.array(n), "key": signed(key), "doc": pa.array(np.ones(rows.num_rows, bool))})
+            fresh = np.zeros(len(node), bool)
+            fresh[np.unique(node, return_index=True)[1]] = True  # copies count once
+            fresh &= ~np.isin(node, known)
+            sets.append(value[np.repeat(fresh, size)])
+            known, held = np.r_[known, node[fresh]], held + len(sets[-1])
+            if held >= STRETCH:
+                yield from counted(sets, ids.type)
+                sets, known, held = [], known[:0], 0
+        if held:
+            yield from counted(sets, ids.type)
+
+    return docs.mapInArrow(run, f"id {id_type}, n long, key long, doc boolean")
 
 
 def _levels(counts: DataFrame) -> Broadcast:
-    """Frequency of the shingles of each slot, as a power of two, for all tasks."""
+    """Frequency of the shingles of each slot, as a power of two, for all tasks.
+
+    If there are too many frequent shingles for the table, it keeps the most frequent ones.
+    """
     total = counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 3")
     level = F.least(F.floor(F.log2("n")), F.lit(31)).cast("int")
-    slots = total.groupBy(F.col("key").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).agg(F.max(level).alias("level")).toArrow()
+    total = stage(total.select(F.col("key").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"), level.alias("level")), "shingle-levels")
+    lowest, room = 32, SLOTS // 2
+    for found, n in sorted(total.groupBy("level").count().collect(), reverse=True):  # at most 30 rows
+        room -= n
+        if room < 0:
+            break
+        lowest = found
+    slots = total.where(F.col("level") >= lowest).groupBy("slot").agg(F.max("level").alias("level")).toArrow()
     levels = np.zeros(SLOTS, "u1")
     levels[slots["slot"].to_numpy()] = slots["level"].to_numpy()
     return counts.sparkSession.sparkContext.broadcast(levels)

@@ -151,6 +151,15 @@ def test_near_copies(docs):
     assert sorted(map(tuple, ngram_join.near_copies(docs).collect()), key=key) == sorted(want, key=key)
 
 
+def test_shingles_of_texts_in_different_blocks_are_counted(spark):
+    """Made-up texts, each so long that it is a block by itself, share a passage of 50 words."""
+    passage = " ".join(f"shared{k}" for k in range(50))
+    rows = [(i, " ".join(f"{i}-{k}" for k in range(150_000)) + " " + passage) for i in range(4)]
+    docs = spark.createDataFrame([*rows, rows[0]], "id long, text string").coalesce(1)  # a copy counts once
+    counts = ngram_join.sets_and_counts(docs).where("not doc").collect()
+    assert [r.n for r in counts] == [4] * 46
+
+
 def test_long_texts_are_hashed_in_pieces(monkeypatch):
     """Pieces far shorter than the text, and a word longer than a piece, change no hash and no row."""
     text = (sentences(5, 3000) + " " + "y" * 5000 + " " + sentences(5, 300)).encode()
