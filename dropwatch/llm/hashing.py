@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _powers(kind: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base, and of its inverse."""
+    powers, back = np.full(n, _BASES[kind], "u8"), np.full(n, pow(_BASES[kind], -1, 1 << 64), "u8")
+    powers[0] = back[0] = 1
+    return np.cumprod(powers), np.cumprod(back)
+
+
+@cache
+def _block_powers(kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers enough for a block and a little more; every block of a task needs the same ones."""
+    return _powers(kind, BLOCK + 1024)
+
+
 class Hashes:
     """Hashes of any stretch of ``data`` from running sums of a polynomial modulo 2**64."""
 
     def __init__(self, data: np.ndarray, kind: int) -> None:
-        n, base = len(data) + 1, _BASES[kind]
-        powers, back = np.full(n, base, "u8"), np.full(n, pow(base, -1, 1 << 64), "u8")
-        powers[0] = back[0] = 1
-        self.back = np.cumprod(back)
+        n = len(data) + 1
+        powers, self.back = _block_powers(kind) if n <= BLOCK + 1024 else _powers(kind, n)
         self.sums = np.zeros(n, "u8")
-        np.cumsum(_RANDOM[kind][data] * np.cumprod(powers)[:-1], out=self.sums[1:])
+        np.cumsum(_RANDOM[kind][data] * powers[: n - 1], out=self.sums[1:])
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
 

@@ -40,16 +40,18 @@ TOGETHER = 8
 SPANS = T.ArrayType(T.StructType().add("start", "long").add("end", "long"))
 #: Bits that tell which documents have spans (1 MB).
 SPAN_BITS = 1 << 23
+#: Low bits of a value that give way to its place in a block.
+PLACE = (1 << (BLOCK + WINDOW).bit_length()) - 1
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest value in each stretch of ``width`` values."""
-    place, span = np.arange(len(values), dtype="i4"), 1
+    """Place of the smallest value in each stretch of ``width`` values; the first of those that agree in all but the low bits."""
+    best, span = values & np.uint64(~PLACE & (1 << 64) - 1) | np.arange(len(values), dtype="u8"), 1
     while span < width:
         step = min(span, width - span)
-        later = values[step:] < values[:-step]
-        values = np.where(later, values[step:], values[:-step])
-        place = np.where(later, place[step:], place[:-step])
+        best = np.minimum(best[:-step], best[step:])
         span += step
-    return place
+    return (best & np.uint64(PLACE)).astype("i8")
 
 
 def digits(data: np.ndarray, ends: np.ndarray, piece: int = BLOCK) -> tuple[np.ndarray, ...]:
@@ -70,11 +72,10 @@ def digits(data: np.ndarray, ends: np.ndarray, piece: int = BLOCK) -> tuple[np.n
 
 def _digits(data: np.ndarray, at: int, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The same for a piece of the data that begins at ``at``."""
-    starts = np.arange(len(data) - GRAM + 1)
-    gram = Hashes(data, 0).of(starts, starts + GRAM)
-    place = _smallest(gram, WINDOW - GRAM + 1).astype("i8")
+    gram = Hashes(data, 0).of(slice(len(data) - GRAM + 1), slice(GRAM, None))
+    place = _smallest(gram, WINDOW - GRAM + 1)
     suffix = at + np.arange(len(place))
-    text = np.searchsorted(ends, suffix, "right")
+    text = np.repeat(np.arange(len(ends)), np.diff(np.clip(ends, at, at + len(place)), prepend=at))
     whole = suffix + WINDOW <= ends[text]
     new = np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])]
     first = np.flatnonzero(new)

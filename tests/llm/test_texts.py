@@ -175,6 +175,22 @@ def test_long_texts_are_hashed_in_pieces(monkeypatch):
     assert all((a == b).all() for a, b in zip(chunked_bpe.chunks(data, ends), whole))
 
 
+def test_first_digits_are_smallest_and_blocks_share_powers(monkeypatch):
+    hashing._block_powers.cache_clear()
+    made, powers = [], hashing._powers
+    monkeypatch.setattr(hashing, "_powers", lambda *a: made.append(a) or powers(*a))
+    rng = np.random.default_rng(3)
+    for _ in range(3):
+        data, ends = rng.integers(97, 100, 1500, dtype="u1"), np.array([0, 700, 700, 1500])
+        gram = hashing.Hashes(data, 0).of(np.arange(1451), np.arange(1451) + 50)
+        found = {}
+        for text, first, last, place, key in zip(*passages.digits(data, ends)):
+            found |= {i: (text, place, key) for i in range(first, last + 1)}
+        want = {i: i + int(np.argmin(gram[i : i + 151])) for i in [*range(501), *range(700, 1301)]}
+        assert found == {i: (1 if i < 700 else 3, at, gram[at]) for i, at in want.items()}
+    assert len(made) == 1
+
+
 def test_word_cache_is_bounded_in_bytes(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
     encoder, tokenizer = TextEncoder(vocabulary), Tokenizer.from_str(vocabulary)
