@@ -250,3 +250,16 @@ def test_patch_pages_of_one_file_are_parsed_by_several_tasks(spark):
                                   "page_id long, company string, url string, fetched_at timestamp, html string").coalesce(1)
     tasks = extract_patch_rows(pages).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 40 and len(tasks) > 1
+
+
+def test_latest_interest_is_grouped_by_hash(spark):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [("a bug", 9, early, 1), ("a bug", 2, late, 2), ("a bug", 3, late, 3), ("b bug", 9, None, 4), ("b bug", 5, early, None),
+            ("c bug", -1, None, 6), ("c bug", -2, None, 7), ("d bug", 8, early, 8), ("d bug", 9, late, None)]
+    frame = spark.createDataFrame([("C", "", D(2024, 1, 1), word, fetch, at, value) for word, fetch, at, value in rows],
+                                  "company string, geo string, date date, raw_keyword string, fetch_id long, fetched_at timestamp_ntz, value int")
+    terms = spark.createDataFrame([("bug", "en", "bug", "bug")], "term string, lang string, category string, concept string")
+    found = trends.ingest_interest(frame, terms)
+    assert {r["raw_keyword"]: (r["fetch_id"], r["value"]) for r in found.collect()} == {
+        "a bug": (3, 3), "b bug": (5, 0), "c bug": (-1, 6), "d bug": (9, 0)}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
