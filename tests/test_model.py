@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropwatch import jobs
-from dropwatch.model import backtest, scoring
+from dropwatch.model import backtest, scoring, training
 from dropwatch.model.bundle import load_bundle, save_bundle
 from dropwatch.plans.snapshots import risk_outcome_review
 from dropwatch.model.stacking import StackParams
@@ -35,6 +35,13 @@ def test_training_summary_laws(spark, small_dir, bundle_dir):
     assert b.oof.select("company").distinct().join(b.holdout.where("role = 'test'"), "company").count() == 0
 
 
+def test_training_rows_are_dealt_out_to_all_cores(spark):
+    table = training.training_table(spark.range(100_000).coalesce(1))
+    sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) < 10
+    assert table.distinct().count() == 100_000
+
+
 def test_evaluation_builds_the_history_once(spark, small_dir, monkeypatch):
     calls, build = [], jobs.feature_history_backfill
     monkeypatch.setattr(jobs, "feature_history_backfill", lambda *a, **k: calls.append(a) or build(*a, **k))
